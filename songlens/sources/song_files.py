@@ -40,7 +40,7 @@ def _root_path(root: str) -> str:
     return quote(path.rstrip("/"), safe="/:@!$&'()*+,;=~")
 
 
-def _relative_path(file_uri, root: str):
+def relative_path(file_uri, root: str):
     """Path of a scanned file relative to the root folder, decoded from its URI."""
     prefix = _root_path(root) + "/"
     encoded = F.substr(file_uri, F.instr(file_uri, prefix) + F.lit(len(prefix)))
@@ -66,7 +66,7 @@ def scan_song_files(spark: SparkSession, root: str) -> DataFrame:
 def position_lines(lines: DataFrame, root: str) -> DataFrame:
     """Attach file and split positions to the rows of a text scan (batch or micro-batch)."""
     return lines.select(
-        _relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
