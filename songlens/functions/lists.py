@@ -24,13 +24,23 @@ def split_strings(text: Column) -> Column:
     return split_tokens(text)
 
 
+def list_pattern(token_pattern: str) -> str:
+    """Regex for a whole comma list whose non-empty tokens all match ``token_pattern``."""
+    token = token_pattern.lstrip("^").rstrip("$")
+    prefix = ""
+    if token.startswith("(?i)"):
+        prefix, token = "(?i)", token[4:]
+    return f"{prefix}^({token})?(,({token})?)*$"
+
+
 def _numeric_list(text: Column, pattern: str, target: str, strict: bool, what: str) -> Column:
-    tokens = split_tokens(text)
-    all_valid = F.forall(tokens, lambda t: t.rlike(pattern))
-    values = F.transform(tokens, lambda t: t.try_cast(target))
-    # try_cast only fails on range (32-bit ints); such a token is not a number either.
-    complete = F.forall(values, lambda v: v.isNotNull())
-    ok = all_valid & complete
+    # One regular expression checks every token at once, so no per-token lambda
+    # runs and the expression stays inside generated code.
+    values = split_tokens(text).try_cast(f"array<{target}>")
+    ok = text.rlike(list_pattern(pattern))
+    if target == "int":
+        # A 32-bit overflow is the only way a checked int token casts to null.
+        ok = ok & F.forall(values, lambda v: v.isNotNull())
     if strict:
         return F.when(text.isNull(), F.lit(None)).when(ok, values).otherwise(
             F.raise_error(F.concat(F.lit(f"not a list of {what}: "), text))
@@ -38,6 +48,11 @@ def _numeric_list(text: Column, pattern: str, target: str, strict: bool, what: s
     return F.when(ok, values)
 
 
+def is_float_list(text: Column) -> Column:
+    """True when every non-empty token of a comma list is a float."""
+    return text.rlike(list_pattern(FLOAT_PATTERN))
+
+
 def split_ints(text: Column, strict: bool = False) -> Column:
     """A comma list as array<int>; null (or a failure when strict) if a token is not an int."""
     return _numeric_list(text, INT_PATTERN, "int", strict, "ints")

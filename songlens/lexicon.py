@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from songlens.runtime import literal_table
+
 # The 16 genres in their fixed order; OTHER means "no genre" and has no keywords.
 GENRES: tuple[str, ...] = (
     "ROCK", "POP", "HIP_HOP", "EDM", "JAZZ", "FOLK", "BLUES", "FUNK",
@@ -90,12 +92,12 @@ MAX_LEXICON_ENTRIES = 200_000
 def default_lexicon(spark: SparkSession) -> DataFrame:
     """The default lexicon as a (genre_ord, genre, keyword) table of 164 rows."""
     rows = [(GENRE_ORD[g], g, k) for g in GENRES for k in DEFAULT_KEYWORDS[g]]
-    return spark.createDataFrame(rows, LEXICON_SCHEMA)
+    return literal_table(spark, rows, ("genre_ord", "genre", "keyword"))
 
 
 def genres_table(spark: SparkSession) -> DataFrame:
     """The 16 genres as (genre_ord, genre)."""
-    return spark.createDataFrame(list(enumerate(GENRES)), "genre_ord int, genre string")
+    return literal_table(spark, list(enumerate(GENRES)), ("genre_ord", "genre"))
 
 
 def genre_name(ord_col: Column) -> Column:

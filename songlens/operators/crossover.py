@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songlens.lexicon import GENRES
+from songlens.runtime import literal_table
 
 
 def genre_pair_counts(classified: DataFrame) -> DataFrame:
@@ -41,9 +42,7 @@ def crossover_share(pair_counts: DataFrame) -> DataFrame:
 def genre_grid(spark: SparkSession) -> DataFrame:
     """All 256 ordered genre pairs with their genre ordinals."""
     rows = [(p, s, i, j) for i, p in enumerate(GENRES) for j, s in enumerate(GENRES)]
-    return spark.createDataFrame(
-        rows, "primary_genre string, secondary_genre string, primary_ord int, secondary_ord int"
-    )
+    return literal_table(spark, rows, ("primary_genre", "secondary_genre", "primary_ord", "secondary_ord"))
 
 
 def densify_pairs(pair_counts: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def genre_share(classified: DataFrame) -> DataFrame:
     """Songs and share of all songs per primary genre, all 16 genres: primary_genre, n_songs, share."""
     spark = classified.sparkSession
     counts = F.broadcast(genre_totals(classified))
-    genres = spark.createDataFrame(list(enumerate(GENRES)), "genre_ord int, primary_genre string")
+    genres = literal_table(spark, list(enumerate(GENRES)), ("genre_ord", "primary_genre"))
     dense = genres.join(counts, "primary_genre", "left").select(
         "genre_ord", "primary_genre", F.coalesce(F.col("n_songs"), F.lit(0)).cast("long").alias("n_songs")
     )

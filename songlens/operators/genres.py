@@ -91,21 +91,25 @@ def _scores(hits: Column) -> Column:
 
 
 def _walk(scores: Column) -> Column:
-    """The genre walk: struct(best, primary, secondary) as genre ordinals."""
+    """The genre walk over a score array: struct(best, primary, secondary) as genre ordinals.
+
+    The walk iterates over the scores paired with their positions, so the
+    score array is computed once per song.
+    """
     start = F.struct(
         F.lit(0.0).cast("float").alias("best"),
         F.lit(OTHER_ORD).alias("primary"),
         F.lit(OTHER_ORD).alias("secondary"),
     )
+    indexed = F.transform(scores, lambda score, g: F.struct(score.alias("score"), g.alias("ord")))
 
-    def step(state: Column, g: Column) -> Column:
-        score = F.element_at(scores, g + 1)
+    def step(state: Column, x: Column) -> Column:
         return F.when(
-            (score > state["best"]) & ~F.isnan(score),
-            F.struct(score.alias("best"), g.alias("primary"), state["primary"].alias("secondary")),
+            (x["score"] > state["best"]) & ~F.isnan(x["score"]),
+            F.struct(x["score"].alias("best"), x["ord"].alias("primary"), state["primary"].alias("secondary")),
         ).otherwise(state)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(N_SCORED - 1)), start, step)
+    return F.aggregate(indexed, start, step)
 
 
 def gather_hits(matched: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

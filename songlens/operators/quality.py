@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlens.functions.lists import split_tokens
+from songlens.functions.lists import is_float_list, split_tokens
 from songlens.runtime import bounded_broadcast
-from songlens.functions.numbers import FLOAT_PATTERN, is_float_text, is_int_text
+from songlens.functions.numbers import is_float_text, is_int_text
 from songlens.sources.records import EMPTY, TOO_FEW_FIELDS, raw_field, well_formed
 from songlens.schema import FIELD_NAMES
 
@@ -84,7 +84,7 @@ def term_list_check(parsed: DataFrame) -> DataFrame:
     freqs = split_tokens(F.col("artist_terms_freq"))
     n_terms = F.size(terms)
     n_freqs = F.size(freqs)
-    bad = F.exists(freqs, lambda t: ~t.rlike(FLOAT_PATTERN))
+    bad = ~is_float_list(F.col("artist_terms_freq"))
     problem = (
         F.when(n_freqs < n_terms, F.lit("too_few_freqs"))
         .when(bad, F.lit("bad_freq"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songlens.functions.lists import split_floats, split_tokens
-from songlens.functions.numbers import FLOAT_PATTERN, is_float_text, is_int_text
+from songlens.functions.lists import is_float_list, split_floats, split_tokens
+from songlens.functions.numbers import is_float_text, is_int_text
 from songlens.sources.records import EMPTY, TOO_FEW_FIELDS, raw_field, typed_field, well_formed
 
 LINE_KEYS = ("file_path", "line_no")
@@ -30,10 +30,10 @@ def line_fault(line: Column, numbers: tuple[tuple[str, str], ...] = (), terms: b
         fault = fault.when(~ok, F.lit(f"bad_{name}"))
     if terms:
         n_terms = F.size(split_tokens(raw_field(line, "artist_terms")))
-        freq_tokens = split_tokens(raw_field(line, "artist_terms_freq"))
-        fault = fault.when(
-            F.exists(freq_tokens, lambda t: ~t.rlike(FLOAT_PATTERN)), F.lit("bad_freq")
-        ).when(F.size(freq_tokens) < n_terms, F.lit("too_few_freqs"))
+        freq_text = raw_field(line, "artist_terms_freq")
+        fault = fault.when(~is_float_list(freq_text), F.lit("bad_freq")).when(
+            F.size(split_tokens(freq_text)) < n_terms, F.lit("too_few_freqs")
+        )
     return fault
 
 

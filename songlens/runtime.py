@@ -30,6 +30,21 @@ def build_session(app_name: str = "songlens", master: str | None = None, conf: d
     return builder.getOrCreate()
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return str(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], names: tuple[str, ...]) -> DataFrame:
+    """A small fixed table of ints and strings, planned as a local table scan (no Python workers)."""
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS t({', '.join(names)})")
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, or None when none is set."""
     try:

@@ -22,6 +22,9 @@ from songlens.schema import FIELD_INDEX, FIELD_KIND, FIELD_NAMES, N_FIELDS
 
 DEFAULT_KEYS = ("file_path", "line_no")
 
+# Up to this many fields are taken one by one; more are taken from the line cut once.
+FEW_FIELDS = 8
+
 EMPTY = "empty"
 TOO_FEW_FIELDS = "too_few_fields"
 
@@ -47,18 +50,26 @@ def line_error(line: Column) -> Column:
 def raw_field(line: Column, name: str) -> Column:
     """The text of one field of a well-formed line.
 
-    The line is cut once per row even when many fields are taken in the same
-    projection: Spark's code generation shares the common ``split``.  The
-    access is null-safe (``get``), because shared subexpressions may be
-    evaluated before a well-formedness test has ruled the line out.
+    ``substring_index`` finds the field by scanning bytes for tabs, without
+    cutting the whole line into strings; the scan never fails, so it is safe
+    even where Spark evaluates it before a well-formedness test.
     """
-    return F.get(F.split(line, "\t", N_FIELDS + 1), FIELD_INDEX[name])
+    index = FIELD_INDEX[name]
+    return F.substring_index(F.substring_index(line, "\t", index + 1), "\t", -1)
 
 
-def typed_field(line: Column, name: str, any_case: bool = True) -> Column:
-    """One field converted to its type; a value that is not a number is null."""
-    text = raw_field(line, name)
-    kind = FIELD_KIND[name]
+def cut_line(line: Column) -> Column:
+    """All fields of a line as an array, cut once (for taking many fields of each line)."""
+    return F.split(line, "\t", N_FIELDS + 1)
+
+
+def field_of(fields: Column, name: str) -> Column:
+    """One field from the array made by :func:`cut_line` (null when the line is short)."""
+    return F.get(fields, FIELD_INDEX[name])
+
+
+def convert(text: Column, kind: str, any_case: bool = True) -> Column:
+    """Field text converted to its kind; a value that is not a number is null."""
     if kind == "string":
         return text
     if kind == "int":
@@ -72,6 +83,11 @@ def typed_field(line: Column, name: str, any_case: bool = True) -> Column:
     return split_floats(text, any_case=any_case)
 
 
+def typed_field(line: Column, name: str, any_case: bool = True) -> Column:
+    """One field of a line converted to its type; a value that is not a number is null."""
+    return convert(raw_field(line, name), FIELD_KIND[name], any_case)
+
+
 def _keys(df: DataFrame, keys: Sequence[str] | None) -> list[str]:
     if keys is None:
         return [k for k in DEFAULT_KEYS if k in df.columns]
@@ -126,10 +142,12 @@ def parse_songs(
     unknown = [n for n in names if n not in FIELD_INDEX]
     if unknown:
         raise ValueError(f"unknown song fields: {unknown}")
-    line = F.col("line")
-    return lines.where(well_formed(line)).select(
-        *_keys(lines, keys), *[raw_field(line, n).alias(n) for n in names]
-    )
+    keep = _keys(lines, keys)
+    if len(names) <= FEW_FIELDS:
+        line = F.col("line")
+        return lines.where(well_formed(line)).select(*keep, *[raw_field(line, n).alias(n) for n in names])
+    cut = lines.where(well_formed(F.col("line"))).select(*keep, cut_line(F.col("line")).alias("_fields"))
+    return cut.select(*keep, *[field_of(F.col("_fields"), n).alias(n) for n in names])
 
 
 def select_fields(parsed: DataFrame, fields: Iterable[str] | None = None, keys: Sequence[str] | None = None) -> DataFrame:
@@ -169,7 +187,6 @@ def type_songs(lines: DataFrame, keys: Sequence[str] | None = None) -> DataFrame
     Numbers follow the strict grammar, with NaN and Infinity in any case; a
     scalar that is not a number is null, and so is a list with such an element.
     """
-    line = F.col("line")
-    return lines.where(well_formed(line)).select(
-        *_keys(lines, keys), *[typed_field(line, n).alias(n) for n in FIELD_NAMES]
-    )
+    keep = _keys(lines, keys)
+    cut = lines.where(well_formed(F.col("line"))).select(*keep, cut_line(F.col("line")).alias("_fields"))
+    return cut.select(*keep, *[convert(field_of(F.col("_fields"), n), FIELD_KIND[n]).alias(n) for n in FIELD_NAMES])
