@@ -26,10 +26,10 @@ def split_strings(text: Column) -> Column:
 
 def list_pattern(token_pattern: str) -> str:
     """Regex for a whole comma list whose non-empty tokens all match ``token_pattern``."""
-    token = token_pattern.lstrip("^").rstrip("$")
     prefix = ""
-    if token.startswith("(?i)"):
-        prefix, token = "(?i)", token[4:]
+    if token_pattern.startswith("(?i)"):
+        prefix, token_pattern = "(?i)", token_pattern[len("(?i)"):]
+    token = token_pattern.removeprefix("^").removesuffix("$")
     return f"{prefix}^({token})?(,({token})?)*$"
 
 
