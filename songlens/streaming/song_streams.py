@@ -19,6 +19,7 @@ batch overwrites exactly what its first attempt wrote.
 
 The ``trigger`` argument is passed to ``DataStreamWriter.trigger``; the
 default processes everything that has arrived and then stops.
+``max_files_per_trigger`` bounds how many new files one micro-batch reads.
 """
 
 from __future__ import annotations
@@ -67,7 +68,12 @@ def _positioned(batch: DataFrame) -> DataFrame:
 
 
 def song_ingest_stream(
-    spark: SparkSession, root: str, out: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append typed songs to ``<out>/songs`` and other lines to ``<out>/quarantine``."""
 
@@ -83,16 +89,21 @@ def song_ingest_stream(
             f"{out}/quarantine/batch_id={batch_id}"
         )
 
-    return _start(watch_song_files(spark, root), handle, checkpoint, trigger)
+    return _start(watch_song_files(spark, root, max_files_per_trigger), handle, checkpoint, trigger)
 
 
 def loudness_trend_stream(
-    spark: SparkSession, root: str, out: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Republish the per-year mean loudness to ``<out>`` (Parquet: year, avg_loudness) after each batch."""
     fault = line_fault(F.col("line"), (("year", "int"), ("loudness", "float")))
     line = F.col("line")
-    songs = watch_song_files(spark, root).where(fault.isNull()).select(
+    songs = watch_song_files(spark, root, max_files_per_trigger).where(fault.isNull()).select(
         typed_field(line, "year").alias("year"),
         typed_field(line, "loudness", any_case=False).cast("double").alias("loudness"),
     )
@@ -108,11 +119,16 @@ def loudness_trend_stream(
 
 
 def mode_histograms_stream(
-    spark: SparkSession, root: str, out: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Rewrite the four histogram series in ``<out>`` after each batch."""
     line = F.col("line")
-    songs = watch_song_files(spark, root).where(line_error(line).isNull()).select(
+    songs = watch_song_files(spark, root, max_files_per_trigger).where(line_error(line).isNull()).select(
         *[typed_field(line, n, any_case=False).alias(n) for n in ("mode", "loudness", "tempo")]
     )
     running = audio.series_histograms(songs)
@@ -124,7 +140,12 @@ def mode_histograms_stream(
 
 
 def genre_crossover_stream(
-    spark: SparkSession, root: str, out: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the crossover matrix current in ``<out>/matrix``; pair counts per batch go to ``<out>/pair_counts``."""
 
@@ -138,11 +159,16 @@ def genre_crossover_stream(
         matrix = crossover.matrix_columns(crossover.crossover_matrix(totals))
         matrix.write.mode("overwrite").parquet(f"{out}/matrix")
 
-    return _start(watch_song_files(spark, root), handle, checkpoint, trigger)
+    return _start(watch_song_files(spark, root, max_files_per_trigger), handle, checkpoint, trigger)
 
 
 def genre_labels_stream(
-    spark: SparkSession, root: str, out: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append the genre labels of each new file's lines to ``<out>/labels``."""
 
@@ -154,4 +180,4 @@ def genre_labels_stream(
         labels = classify_lines(numbered, lexicon, keys=("file_path", "line_no"))
         labels.write.mode("overwrite").parquet(f"{out}/labels/batch_id={batch_id}")
 
-    return _start(watch_song_files(spark, root), handle, checkpoint, trigger)
+    return _start(watch_song_files(spark, root, max_files_per_trigger), handle, checkpoint, trigger)
