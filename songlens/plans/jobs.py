@@ -160,6 +160,7 @@ def song_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> S
     return job
 
 
+FOLD_BUCKETS = 1024
 _PARTIAL_SCHEMA = "file_uri string, split_start long, year int, partial float, n long"
 
 
@@ -185,8 +186,10 @@ def reference_float32_trend(spark: SparkSession, root: str) -> DataFrame:
     The original summed loudness values as 32-bit floats, first within each
     input split in line order, then across splits, and divided in float32.
     This job does the same: running float32 sums per split and year inside
-    each scan task, then a float32 fold of the partial sums in (file, split)
-    order, and a float32 division by the song count.
+    each scan task, then float32 folds of the partial sums in a fixed order,
+    and a float32 division by the song count.  The partials are folded in
+    two levels (within 1024 buckets of files, then across buckets), so no
+    single list grows with the number of input splits.
     """
     fault = line_fault(F.col("line"), (("year", "int"), ("loudness", "float")))
     positioned = scan_song_files(spark, root)
@@ -198,9 +201,15 @@ def reference_float32_trend(spark: SparkSession, root: str) -> DataFrame:
         typed_field(line, "loudness", any_case=False).alias("loudness"),
     )
     partials = songs.mapInPandas(_float32_partials, _PARTIAL_SCHEMA)
-    ordered = F.array_sort(F.collect_list(F.struct("file_uri", "split_start", "partial")))
-    per_year = partials.groupBy("year").agg(
-        F.aggregate(ordered, F.lit(0.0).cast("float"), lambda acc, p: acc + p["partial"]).alias("sum_loudness"),
+    zero = F.lit(0.0).cast("float")
+    in_bucket = F.array_sort(F.collect_list(F.struct("file_uri", "split_start", "partial")))
+    per_bucket = partials.groupBy("year", F.pmod(F.xxhash64("file_uri"), F.lit(FOLD_BUCKETS)).alias("bucket")).agg(
+        F.aggregate(in_bucket, zero, lambda acc, p: acc + p["partial"]).alias("partial"),
+        F.sum("n").alias("n"),
+    )
+    across = F.array_sort(F.collect_list(F.struct("bucket", "partial")))
+    per_year = per_bucket.groupBy("year").agg(
+        F.aggregate(across, zero, lambda acc, p: acc + p["partial"]).alias("sum_loudness"),
         F.sum("n").alias("n_songs"),
     )
     avg = (F.col("sum_loudness").cast("double") / F.col("n_songs").cast("float").cast("double")).cast("float")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songlens.functions.lists import is_float_list, split_floats, split_tokens
+from songlens.functions.lists import is_float_list, split_tokens
 from songlens.functions.numbers import is_float_text, is_int_text
 from songlens.sources.records import EMPTY, TOO_FEW_FIELDS, raw_field, typed_field, well_formed
 
@@ -49,20 +49,24 @@ def line_terms(lines: DataFrame, *keys: str, carry: tuple[str, ...] = ()) -> Dat
     """Lines that can be classified: keys, carried typed fields, track_id, terms and freqs.
 
     A line is kept when well-formed, every frequency token is a number and
-    there are at least as many frequencies as terms.
+    there are at least as many frequencies as terms.  The test runs on the
+    field text (one regular expression and two token counts), so the filter
+    Catalyst pushes below the projection stays cheap.
     """
     line = F.col("line")
-    freqs = split_floats(raw_field(line, "artist_terms_freq"))
-    return (
-        lines.where(well_formed(line))
-        .select(
-            *keys,
-            raw_field(line, "track_id").alias("track_id"),
-            *[typed_field(line, n, any_case=False).alias(n) for n in carry],
-            split_tokens(raw_field(line, "artist_terms")).alias("terms"),
-            freqs.alias("freqs"),
-        )
-        .where(F.col("freqs").isNotNull() & (F.size("freqs") >= F.size("terms")))
+    terms_text = raw_field(line, "artist_terms")
+    freqs_text = raw_field(line, "artist_terms_freq")
+    usable = (
+        well_formed(line)
+        & is_float_list(freqs_text)
+        & (F.size(split_tokens(freqs_text)) >= F.size(split_tokens(terms_text)))
+    )
+    return lines.where(usable).select(
+        *keys,
+        raw_field(line, "track_id").alias("track_id"),
+        *[typed_field(line, n, any_case=False).alias(n) for n in carry],
+        split_tokens(terms_text).alias("terms"),
+        split_tokens(freqs_text).try_cast("array<float>").alias("freqs"),
     )
 
 

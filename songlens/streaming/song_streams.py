@@ -13,9 +13,11 @@ batch overwrites exactly what its first attempt wrote.
   republish the whole result after each batch.
 * :func:`song_ingest_stream` and :func:`genre_labels_stream` append each
   batch's rows under ``batch_id=<n>``.
-* :func:`genre_crossover_stream` classifies each batch, stores its genre pair
-  counts under ``batch_id=<n>`` (at most 256 rows per batch) and republishes
-  the 256-cell matrix from all stored counts.
+* :func:`genre_crossover_stream` classifies each batch and stores the
+  running pair counts under ``batch_id=<n>``: the previous batch's counts
+  plus this batch's (at most 256 rows), then republishes the 256-cell matrix.
+  A batch only starts after the previous one committed, so its running
+  counts are there; a replayed batch recomputes the same table.
 
 The ``trigger`` argument is passed to ``DataStreamWriter.trigger``; the
 default processes everything that has arrived and then stops.
@@ -147,16 +149,22 @@ def genre_crossover_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the crossover matrix current in ``<out>/matrix``; pair counts per batch go to ``<out>/pair_counts``."""
+    """Keep the crossover matrix current in ``<out>/matrix``; running pair counts go to ``<out>/pair_counts``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         lexicon = genres.checked_lexicon(lx.default_lexicon(session), known_small=True)
         pairs = crossover.genre_pair_counts(classify_lines(batch, lexicon))
-        pairs.write.mode("overwrite").parquet(f"{out}/pair_counts/batch_id={batch_id}")
-        stored = session.read.parquet(f"{out}/pair_counts")
-        totals = stored.groupBy("primary_genre", "secondary_genre").agg(F.sum("n_songs").alias("n_songs"))
-        matrix = crossover.matrix_columns(crossover.crossover_matrix(totals))
+        if batch_id > 0:
+            previous = session.read.parquet(f"{out}/pair_counts/batch_id={batch_id - 1}")
+            pairs = (
+                pairs.unionByName(previous)
+                .groupBy("primary_genre", "secondary_genre")
+                .agg(F.sum("n_songs").cast("long").alias("n_songs"))
+            )
+        pairs.coalesce(1).write.mode("overwrite").parquet(f"{out}/pair_counts/batch_id={batch_id}")
+        running = session.read.parquet(f"{out}/pair_counts/batch_id={batch_id}")
+        matrix = crossover.matrix_columns(crossover.crossover_matrix(running))
         matrix.write.mode("overwrite").parquet(f"{out}/matrix")
 
     return _start(watch_song_files(spark, root, max_files_per_trigger), handle, checkpoint, trigger)
