@@ -4,9 +4,8 @@ Genres are ordered; the order decides ties and the secondary genre, so it is
 part of the result.  A genre's keywords are matched as case-sensitive
 substrings of artist terms.
 
-The keyword lists below are data taken from an MIT-licensed song analysis
-project (Copyright (c) its authors; permission is granted to use, copy and
-modify it provided this notice is kept).
+The default keyword lists are MIT-licensed word lists; their permission
+notice applies to them.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ GENRES: tuple[str, ...] = (
 OTHER_ORD = GENRES.index("OTHER")
 GENRE_ORD: dict[str, int] = {g: i for i, g in enumerate(GENRES)}
 
-# Default keywords of each genre, as listed by the original classifier (164 entries).
+# Default keywords of each genre, in their listed order (164 entries).
 DEFAULT_KEYWORDS: dict[str, tuple[str, ...]] = {
     "ROCK": (
         "rock", "punk", "indie", "new wave", "metal", "hardcore",

@@ -3,7 +3,7 @@
 Each job takes the input folder, reads every file under it at any depth and
 keeps the lines it can use.  The others are set aside with their file, line
 number and reason instead of failing the job; ``strict=True`` restores the
-original behaviour of failing on the first bad line.
+all-or-nothing behaviour of failing on the first bad line.
 
 The set-aside list numbers lines, which costs one extra pass over the input
 (see :mod:`songlens.sources.song_files`), so it is only computed when asked
@@ -180,14 +180,14 @@ def _float32_partials(batches):
         yield pd.DataFrame(rows, columns=["file_uri", "split_start", "year", "partial", "n"])
 
 
-def reference_float32_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Loudness trend with the original float32 arithmetic: year, n_songs, sum_loudness, avg_loudness.
+def float32_loudness_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Loudness trend in 32-bit float arithmetic: year, n_songs, sum_loudness, avg_loudness.
 
-    The original summed loudness values as 32-bit floats, first within each
-    input split in line order, then across splits, and divided in float32.
-    This job does the same: running float32 sums per split and year inside
-    each scan task, then float32 folds of the partial sums in a fixed order,
-    and a float32 division by the song count.  The partials are folded in
+    Loudness values are summed as 32-bit floats, first within each input
+    split in line order, then across splits, and divided in float32, the way
+    a job keeping float totals per split would.  Concretely: running float32
+    sums per split and year inside each scan task, then float32 folds of the
+    partial sums in a fixed order, and a float32 division by the song count.  The partials are folded in
     two levels (within 1024 buckets of files, then across buckets), so no
     single list grows with the number of input splits.
     """

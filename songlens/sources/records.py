@@ -114,7 +114,7 @@ def _where_line(df: DataFrame) -> Column:
 def check_well_formed(lines: DataFrame) -> DataFrame:
     """Return the lines unchanged, failing the job on an empty or short line.
 
-    This is the strict behaviour of the original jobs: the error names the
+    Strict mode: the whole job fails, and the error names the
     fault (empty line, or fewer than 54 fields) and where it was found.
     """
     where = _where_line(lines)

@@ -103,9 +103,9 @@ def test_song_ingest_job_types_fields_and_rerun_replaces(spark, scratch):
     assert sum(len(v) for v in files.values()) == 8
 
 
-def test_reference_float32_trend_uses_float32_sums(spark, scratch):
+def test_float32_loudness_trend_uses_float32_sums(spark, scratch):
     write_tree(scratch, {"f.tsv": [song_line(year=2000, loudness=v) for v in ("0.1", "0.2", "0.3")]})
-    row = jobs.reference_float32_trend(spark, scratch).first()
+    row = jobs.float32_loudness_trend(spark, scratch).first()
     import numpy as np
 
     expected_sum = np.float32(np.float32(np.float32(0.1) + np.float32(0.2)) + np.float32(0.3))
