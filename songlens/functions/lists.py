@@ -24,20 +24,28 @@ def split_strings(text: Column) -> Column:
     return split_tokens(text)
 
 
-def list_pattern(token_pattern: str) -> str:
-    """Regex for a whole comma list whose non-empty tokens all match ``token_pattern``."""
+def bad_token_pattern(token_pattern: str) -> str:
+    """Regex that finds a non-empty token of a comma list not matching ``token_pattern``.
+
+    At the start and after every comma a lookahead tries to read one valid
+    (or empty) token followed by a comma or the end; the regex finds the
+    first place where that fails.  Each attempt reads one token, so the
+    check runs in constant stack depth however long the list is (a single
+    pattern repeating over the whole list recurses once per token in
+    Java's regex engine and overflows on lists of thousands of values).
+    """
     prefix = ""
     if token_pattern.startswith("(?i)"):
         prefix, token_pattern = "(?i)", token_pattern[len("(?i)"):]
     token = token_pattern.removeprefix("^").removesuffix("$")
-    return f"{prefix}^({token})?(,({token})?)*$"
+    return f"{prefix}(^|,)(?!({token})?(,|$))"
 
 
 def _numeric_list(text: Column, pattern: str, target: str, strict: bool, what: str) -> Column:
     # One regular expression checks every token at once, so no per-token lambda
     # runs and the expression stays inside generated code.
     values = split_tokens(text).try_cast(f"array<{target}>")
-    ok = text.rlike(list_pattern(pattern))
+    ok = ~text.rlike(bad_token_pattern(pattern))
     if target == "int":
         # A 32-bit overflow is the only way a checked int token casts to null.
         ok = ok & F.forall(values, lambda v: v.isNotNull())
@@ -50,7 +58,7 @@ def _numeric_list(text: Column, pattern: str, target: str, strict: bool, what: s
 
 def is_float_list(text: Column) -> Column:
     """True when every non-empty token of a comma list is a float."""
-    return text.rlike(list_pattern(FLOAT_PATTERN))
+    return ~text.rlike(bad_token_pattern(FLOAT_PATTERN))
 
 
 def split_ints(text: Column, strict: bool = False) -> Column:

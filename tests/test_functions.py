@@ -81,3 +81,15 @@ def test_split_floats_strict_fails_on_a_bad_token(spark):
     df = _column(spark, ["0.5,x"], "string").select(split_floats(F.col("x"), strict=True).alias("v"))
     with pytest.raises(Exception, match="not a list of floats"):
         df.collect()
+
+
+def test_float_list_check_handles_very_long_lists(spark):
+    long_list = ",".join(["-12.5", "0.25", "1e-3"] * 70000)
+    rows = _column(spark, [long_list, long_list + ",x"], "string").select(split_floats(F.col("x")).alias("v")).collect()
+    assert len(rows[0].v) == 210000 and rows[1].v is None
+
+
+def test_float_list_with_empty_tokens_and_bad_tokens(spark):
+    texts = ["", ",", "1,,2", ",1", "1,", "1,,x", "x", "1.2.3", "nan"]
+    rows = _column(spark, texts, "string").select(split_floats(F.col("x")).alias("v")).collect()
+    assert [r.v for r in rows] == [[], [], [1.0, 2.0], [1.0], [1.0], None, None, None, None]
