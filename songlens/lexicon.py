@@ -83,8 +83,8 @@ LEXICON_SCHEMA = T.StructType([
     T.StructField("keyword", T.StringType(), False),
 ])
 
-# A lexicon is broadcast to every task that matches terms; it is a hand-kept
-# word list, and this bound keeps the broadcast small.
+# Lexicons up to this many entries are broadcast to the tasks that match
+# terms; larger ones are matched through a substring join instead.
 MAX_LEXICON_ENTRIES = 200_000
 
 

@@ -20,24 +20,30 @@ per song is shuffled.  Scores and the walk are array expressions on that row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songlens.lexicon import GENRES, MAX_LEXICON_ENTRIES, OTHER_ORD, genre_name
+from songlens.runtime import bounded_broadcast
 
 N_SCORED = len(GENRES) - 1  # OTHER never scores
 
 
-def checked_lexicon(lexicon: DataFrame, known_small: bool = False) -> DataFrame:
-    """The lexicon marked for broadcast, after checking it is a bounded word list."""
-    if not known_small:
-        n = lexicon.count()
-        if n > MAX_LEXICON_ENTRIES:
-            raise ValueError(
-                f"lexicon has {n} entries; at most {MAX_LEXICON_ENTRIES} are broadcast to the matching tasks"
-            )
-    return F.broadcast(lexicon.select("genre_ord", "genre", "keyword"))
+@dataclass(frozen=True)
+class Lexicon:
+    """A (genre_ord, genre, keyword) table and whether it is small enough to broadcast."""
+
+    table: DataFrame
+    small: bool
+
+
+def checked_lexicon(lexicon: DataFrame, known_small: bool = False) -> Lexicon:
+    """Wrap a lexicon for matching, counting its entries unless it is a known fixed table."""
+    table = lexicon.select("genre_ord", "genre", "keyword")
+    small = known_small or table.count() <= MAX_LEXICON_ENTRIES
+    return Lexicon(F.broadcast(table) if small else table, small)
 
 
 def explode_terms(songs: DataFrame, keys: Sequence[str], terms: str = "terms", freqs: str = "freqs") -> DataFrame:
@@ -60,14 +66,38 @@ def explode_terms(songs: DataFrame, keys: Sequence[str], terms: str = "terms", f
     )
 
 
-def match_keywords(term_rows: DataFrame, lexicon: DataFrame, how: str = "left") -> DataFrame:
+def match_keywords(term_rows: DataFrame, lexicon: Lexicon, how: str = "left") -> DataFrame:
     """Pair each term with every lexicon keyword it contains.
 
-    ``lexicon`` must already be marked for broadcast (see :func:`checked_lexicon`).
-    With ``how='left'`` a term without any match keeps one row with genre_ord
-    and keyword null.
+    With ``how='left'`` a term without any match keeps one row with
+    genre_ord and keyword null; ``'inner'`` drops it and ``'left_anti'``
+    keeps only such terms.  A small lexicon is broadcast and tested against
+    each term; a large one is matched through substrings (see
+    :func:`_substring_matches`), which gives the same pairs.
     """
-    return term_rows.join(lexicon, F.col("term").contains(F.col("keyword")), how)
+    if lexicon.small:
+        return term_rows.join(lexicon.table, F.col("term").contains(F.col("keyword")), how)
+    return term_rows.join(_substring_matches(term_rows, lexicon.table), "term", how)
+
+
+def _substring_matches(term_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(term, genre_ord, genre, keyword) for every distinct term and keyword it contains.
+
+    Each distinct term is cut into its substrings of the lengths that
+    keywords have, and those are equi-joined with the keywords, so the work
+    grows with the terms and the lexicon instead of their product.
+    """
+    lengths = bounded_broadcast(lexicon.select(F.length("keyword").alias("klen")).distinct())
+    terms = term_rows.select("term").where(F.length("term") > 0).distinct()
+    starts = terms.select("term", F.explode(F.sequence(F.lit(1), F.length("term"))).alias("start"))
+    pieces = starts.join(lengths, F.col("start") + F.col("klen") - 1 <= F.length("term")).select(
+        "term", F.expr("substring(term, start, klen)").alias("piece")
+    )
+    return (
+        pieces.join(lexicon, F.col("piece") == F.col("keyword"))
+        .select("term", "genre_ord", "genre", "keyword")
+        .distinct()
+    )
 
 
 def usable_terms(songs: DataFrame, terms: str = "terms", freqs: str = "freqs") -> DataFrame:
@@ -217,7 +247,7 @@ def unmatched_terms(songs: DataFrame, lexicon: DataFrame, terms: str = "terms")
         F.monotonically_increasing_id().alias("song_key"),
         F.explode(F.coalesce(F.col(terms), F.array().cast("array<string>"))).alias("term"),
     )
-    unmatched = exploded.join(lexicon, F.col("term").contains(F.col("keyword")), "left_anti")
+    unmatched = match_keywords(exploded, lexicon, "left_anti")
     per_song = unmatched.groupBy("term", "song_key").agg(F.count(F.lit(1)).alias("n"))
     return per_song.groupBy("term").agg(
         F.count(F.lit(1)).alias("n_songs"), F.sum("n").alias("n_occurrences")

@@ -136,3 +136,18 @@ def test_lexicon_keyword_under_two_genres_scores_both(spark):
     songs = spark.createDataFrame([(1, ["zouk music"], [1.0])], "case long, terms array<string>, freqs array<float>")
     scores = {r.genre: r.score for r in genres.genre_scores(songs, lexicon, ["case"]).collect()}
     assert scores == {"WORLD": 1.0, "LATIN": 1.0}
+
+
+def test_substring_join_matches_like_the_broadcast_test(spark, songs, data_root):
+    table = lx.default_lexicon(spark)
+    broadcast = genres.checked_lexicon(table, known_small=True)
+    substrings = genres.Lexicon(table, small=False)
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(genres.classify(songs, substrings, ["case"])) == rows(genres.classify(songs, broadcast, ["case"]))
+    tracks = spark.read.parquet(f"{data_root}/sf0.01/tracks.parquet")
+    terms = genres.explode_terms(tracks.withColumnRenamed("artist_terms", "terms").withColumnRenamed("artist_terms_freq", "freqs"), ["track_id"])
+    cols = ["track_id", "pos", "term", "freq", "genre_ord", "keyword"]
+    assert rows(genres.match_keywords(terms, substrings).select(cols)) == rows(genres.match_keywords(terms, broadcast).select(cols))
+    with_terms = terms.where(F.col("term").isNotNull()).select(F.array("term").alias("terms"))
+    unmatched = lambda lexicon: rows(genres.unmatched_terms(with_terms, lexicon))
+    assert unmatched(substrings) == unmatched(broadcast)
