@@ -23,7 +23,7 @@ by shuffle otherwise.
 from __future__ import annotations
 
 import os
-from urllib.parse import quote, urlparse
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,18 +34,22 @@ _POSITION_COLUMNS = ("file_uri", "split_start", "row_id")
 
 
 def _root_path(root: str) -> str:
-    """The path part of a folder, absolute and percent-encoded as in file URIs."""
+    """The path part of a folder, absolute, as it appears in decoded file URIs."""
     parsed = urlparse(root)
     path = parsed.path if parsed.scheme and parsed.scheme != "file" else os.path.abspath(parsed.path or root)
-    return quote(path.rstrip("/"), safe="/:@!$&'()*+,;=~")
+    return path.rstrip("/")
 
 
 def relative_path(file_uri, root: str):
-    """Path of a scanned file relative to the root folder, decoded from its URI."""
+    """Path of a scanned file relative to the root folder.
+
+    The file URI is decoded first (``url_decode`` reads '+' as a space, so
+    literal plus signs are protected), then everything up to the root folder
+    is cut off.
+    """
+    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
     prefix = _root_path(root) + "/"
-    encoded = F.substr(file_uri, F.instr(file_uri, prefix) + F.lit(len(prefix)))
-    # url_decode reads '+' as a space, so protect literal plus signs first.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.instr(decoded, prefix) + F.lit(len(prefix)))
 
 
 def scan_song_files(spark: SparkSession, root: str) -> DataFrame:

@@ -40,3 +40,12 @@ def test_line_numbers_hold_across_many_splits(spark, scratch):
 def test_scan_of_root_given_with_trailing_slash(spark, scratch):
     write_tree(scratch, {"d/f.tsv": ["x"]})
     assert scan_lines(spark, scratch + os.sep).first().file_path == "d/f.tsv"
+
+
+def test_relative_paths_with_spaces_percent_signs_and_non_ascii_names(spark):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="run-ø é%20-", dir="/tmp")
+    write_tree(root, {"dír ü/file ñ+x%41.tsv": ["a"], "plain.tsv": ["b"]})
+    got = sorted((r.file_path, r.line) for r in scan_lines(spark, root).collect())
+    assert got == [("dír ü/file ñ+x%41.tsv", "a"), ("plain.tsv", "b")]
