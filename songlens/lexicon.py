@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from songlens.runtime import literal_table
 
@@ -77,12 +76,6 @@ DEFAULT_KEYWORDS: dict[str, tuple[str, ...]] = {
     "OTHER": (),
 }
 
-LEXICON_SCHEMA = T.StructType([
-    T.StructField("genre_ord", T.IntegerType(), False),
-    T.StructField("genre", T.StringType(), False),
-    T.StructField("keyword", T.StringType(), False),
-])
-
 # Lexicons up to this many entries are broadcast to the tasks that match
 # terms; larger ones are matched through a substring join instead.
 MAX_LEXICON_ENTRIES = 200_000
@@ -94,11 +87,6 @@ def default_lexicon(spark: SparkSession) -> DataFrame:
     return literal_table(spark, rows, ("genre_ord", "genre", "keyword"))
 
 
-def genres_table(spark: SparkSession) -> DataFrame:
-    """The 16 genres as (genre_ord, genre)."""
-    return literal_table(spark, list(enumerate(GENRES)), ("genre_ord", "genre"))
-
-
 def genre_name(ord_col: Column) -> Column:
     """Genre name of a genre ordinal (0 to 15)."""
     return F.element_at(F.array(*[F.lit(g) for g in GENRES]), ord_col + 1)

@@ -31,8 +31,8 @@ def line_fault(line: Column, numbers: tuple[tuple[str, str], ...] = (), terms: b
     if terms:
         n_terms = F.size(split_tokens(raw_field(line, "artist_terms")))
         freq_text = raw_field(line, "artist_terms_freq")
-        fault = fault.when(~is_float_list(freq_text), F.lit("bad_freq")).when(
-            F.size(split_tokens(freq_text)) < n_terms, F.lit("too_few_freqs")
+        fault = fault.when(F.size(split_tokens(freq_text)) < n_terms, F.lit("too_few_freqs")).when(
+            ~is_float_list(freq_text), F.lit("bad_freq")
         )
     return fault
 
