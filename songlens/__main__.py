@@ -5,11 +5,14 @@
     python -m songlens genres   INPUT OUT [--strict]
     python -m songlens labels   INPUT OUT
     python -m songlens ingest   INPUT OUT
-    python -m songlens stream-<job> INPUT OUT CHECKPOINT   (trend, modes, genres, labels, ingest)
+    python -m songlens stream-<job> INPUT OUT CHECKPOINT [--every SECONDS | --once]
+                                         (job: trend, modes, genres, labels, ingest)
 
 INPUT is a folder tree of song files.  Batch jobs write their result and the
 lines they set aside under OUT (replacing earlier output); streams keep OUT
-current and keep their progress in CHECKPOINT.  Spark settings come from
+current and keep their progress in CHECKPOINT.  A stream watches INPUT and
+starts a micro-batch every SECONDS (default 60) until stopped; with --once it
+processes what has arrived and exits.  Spark settings come from
 spark-submit or the environment as usual.
 """
 
@@ -40,13 +43,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("checkpoint", nargs="?")
     parser.add_argument("--strict", action="store_true", help="fail the whole job on the first bad line")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--every", type=int, default=60, help="seconds between micro-batches of a stream")
+    parser.add_argument("--once", action="store_true", help="process the files that have arrived, then stop")
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job in STREAMS:
         if not args.checkpoint:
             parser.error("streams need a CHECKPOINT folder")
+        trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.every} seconds"}
         STREAMS[args.job](
-            spark, args.input, args.out, args.checkpoint, max_files_per_trigger=args.max_files_per_trigger
+            spark,
+            args.input,
+            args.out,
+            args.checkpoint,
+            trigger=trigger,
+            max_files_per_trigger=args.max_files_per_trigger,
         ).awaitTermination()
         return 0
     if args.job == "trend":

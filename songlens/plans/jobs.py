@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from songlens import lexicon as lx
 from songlens.operators import audio, crossover, genres
 from songlens.plans.songs import line_fault, line_terms
-from songlens.runtime import materialize
-from songlens.sources.records import EMPTY, TOO_FEW_FIELDS, line_error, type_songs, typed_field, unskippable
+from songlens.sources.records import line_error, type_songs, typed_field, unskippable
 from songlens.sources.song_files import line_offsets, number_lines, scan_song_files
 
 SET_ASIDE_COLUMNS = ("file_path", "line_no", "line", "reason")
