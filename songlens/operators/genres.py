@@ -40,8 +40,12 @@ class Lexicon:
 
 
 def checked_lexicon(lexicon: DataFrame, known_small: bool = False) -> Lexicon:
-    """Wrap a lexicon for matching, counting its entries unless it is a known fixed table."""
-    table = lexicon.select("genre_ord", "genre", "keyword")
+    """Wrap a lexicon for matching, counting its entries unless it is a known fixed table.
+
+    The table needs genre_ord, genre and keyword; other columns (such as a
+    lexicon id) travel with each match.
+    """
+    table = lexicon
     small = known_small or table.count() <= MAX_LEXICON_ENTRIES
     return Lexicon(F.broadcast(table) if small else table, small)
 
@@ -95,7 +99,7 @@ def _substring_matches(term_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     return (
         pieces.join(lexicon, F.col("piece") == F.col("keyword"))
-        .select("term", "genre_ord", "genre", "keyword")
+        .select("term", *lexicon.columns)
         .distinct()
     )
 
@@ -252,3 +256,49 @@ def unmatched_terms(songs: DataFrame, lexicon: DataFrame, terms: str = "terms")
     return per_song.groupBy("term").agg(
         F.count(F.lit(1)).alias("n_songs"), F.sum("n").alias("n_occurrences")
     )
+
+
+def compare_lexicons(
+    songs: DataFrame,
+    first: DataFrame,
+    second: DataFrame,
+    keys: Sequence[str],
+    terms: str = "terms",
+    freqs: str = "freqs",
+) -> DataFrame:
+    """Songs whose primary or secondary genre differs between two lexicons.
+
+    Both lexicons are tagged and matched in one pass, so the songs are
+    scanned and shuffled once.  Columns: keys, primary_first,
+    secondary_first, primary_second, secondary_second.
+    """
+    both = first.select("genre_ord", "genre", "keyword", F.lit(0).alias("lexicon_id")).unionByName(
+        second.select("genre_ord", "genre", "keyword", F.lit(1).alias("lexicon_id"))
+    )
+    keyed = usable_terms(songs, terms, freqs).select(
+        F.monotonically_increasing_id().alias("song_key"), *keys, terms, freqs
+    )
+    exploded = explode_terms(keyed, ["song_key", *keys], terms, freqs)
+    matched = match_keywords(exploded, checked_lexicon(both))
+    hit = F.when(
+        F.col("genre_ord").isNotNull(),
+        F.struct(F.col("pos"), F.col("genre_ord"), F.col("freq"), F.col("lexicon_id")),
+    )
+    hits = matched.groupBy("song_key").agg(*[F.first(c).alias(c) for c in keys], F.collect_list(hit).alias("hits"))
+
+    def labels(lexicon_id: int) -> tuple[Column, Column]:
+        own = F.filter("hits", lambda h: h["lexicon_id"] == lexicon_id)
+        walk = _walk(_scores(F.transform(own, lambda h: F.struct(h["pos"], h["genre_ord"], h["freq"]))))
+        return genre_name(walk["primary"]), genre_name(walk["secondary"])
+
+    (p1, s1), (p2, s2) = labels(0), labels(1)
+    compared = hits.select(
+        *keys,
+        p1.alias("primary_first"),
+        s1.alias("secondary_first"),
+        p2.alias("primary_second"),
+        s2.alias("secondary_second"),
+    )
+    return compared.where(
+        (F.col("primary_first") != F.col("primary_second")) | (F.col("secondary_first") != F.col("secondary_second"))
+    )

@@ -173,6 +173,31 @@ def crossover_with_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return crossover.matrix_columns(crossover.crossover_matrix(crossover.genre_pair_counts(labels)))
 
 
+def keyword_hits_with_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, songs and weight of each accepted hand-kept lexicon entry over the classifiable lines."""
+    songs = line_terms(_lines(spark, folder), *LINE_KEYS)
+    return genres.keyword_hits(songs, _hand_kept_lexicon(spark, folder))
+
+
+def lexicon_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose genres change from the default lexicon to the hand-kept one.
+
+    Columns: file_path, line_no, track_id, primary_default, secondary_default,
+    primary_hand_kept, secondary_hand_kept.
+    """
+    songs = line_terms(_lines(spark, folder), *LINE_KEYS)
+    hand_kept = lx.accepted_lexicon(read_table(spark, folder, "genre_terms"))
+    changed = genres.compare_lexicons(songs, lx.default_lexicon(spark), hand_kept, [*LINE_KEYS, "track_id"])
+    return changed.select(
+        *LINE_KEYS,
+        "track_id",
+        F.col("primary_first").alias("primary_default"),
+        F.col("secondary_first").alias("secondary_default"),
+        F.col("primary_second").alias("primary_hand_kept"),
+        F.col("secondary_second").alias("secondary_hand_kept"),
+    )
+
+
 def all_sources_loudness_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Mean loudness per known year over the song lines and the tracks together."""
     from_lines = line_numbers(_lines(spark, folder)).where(
