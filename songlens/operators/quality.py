@@ -38,20 +38,26 @@ def bad_line_summary(lines: DataFrame) -> DataFrame:
 def duplicate_lines_report(lines: DataFrame) -> DataFrame:
     """Non-empty line texts found in more than one row: line, n_copies, n_files, first_landed_at.
 
-    Lines are compared byte for byte.  To avoid shuffling every line's text,
-    rows are first counted by a SHA-256 fingerprint of the text (with its
-    byte length); only the texts of fingerprints seen more than once are
-    carried to the final grouping.  The table of repeated fingerprints is
-    broadcast when small and joined by shuffle otherwise.
+    Lines are compared byte for byte.  Rows are counted by a SHA-256
+    fingerprint of the text (with its byte length), so no line text is
+    shuffled, sorted or aggregated: each repeated fingerprint keeps the row
+    id of one of its copies, and the text is fetched by joining on that id
+    (a broadcast when the repeated fingerprints are few, a shuffle join
+    otherwise).  Row ids come from ``monotonically_increasing_id`` on the
+    same scan, so both uses see the same ids.
     """
-    keyed = lines.where(F.col("line") != "").select(
+    ided = lines.where(F.col("line") != "").select(
+        F.monotonically_increasing_id().alias("row_id"), "file_path", "landed_at", "line"
+    )
+    keyed = ided.select(
+        "row_id",
         F.sha2(F.col("line"), 256).alias("fp"),
         F.octet_length("line").alias("n_bytes"),
         "file_path",
         "landed_at",
     )
     per_file = keyed.groupBy("fp", "n_bytes", "file_path").agg(
-        F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first")
+        F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first"), F.min("row_id").alias("copy_id")
     )
     repeated = (
         per_file.groupBy("fp", "n_bytes")
@@ -59,18 +65,14 @@ def duplicate_lines_report(lines: DataFrame) -> DataFrame:
             F.sum("n").alias("n_copies"),
             F.count(F.lit(1)).alias("n_files"),
             F.min("first").alias("first_landed_at"),
+            F.min("copy_id").alias("copy_id"),
         )
         .where(F.col("n_copies") > 1)
+        .select("copy_id", "n_copies", "n_files", "first_landed_at")
     )
     repeated = bounded_broadcast(repeated)
-    texts = (
-        lines.where(F.col("line") != "")
-        .select(F.sha2(F.col("line"), 256).alias("fp"), F.octet_length("line").alias("n_bytes"), "line")
-        .join(repeated.select("fp", "n_bytes"), ["fp", "n_bytes"], "left_semi")
-        .groupBy("fp", "n_bytes")
-        .agg(F.any_value("line").alias("line"))
-    )
-    return texts.join(repeated, ["fp", "n_bytes"]).select("line", "n_copies", "n_files", "first_landed_at")
+    texts = ided.select(F.col("row_id").alias("copy_id"), "line")
+    return texts.join(repeated, "copy_id").select("line", "n_copies", "n_files", "first_landed_at")
 
 
 def term_list_check(parsed: DataFrame) -> DataFrame:
