@@ -111,26 +111,24 @@ def track_copies(tracks: DataFrame) -> DataFrame:
     """Tracks held by more than one row: track_id, n_rows, n_years, n_loudness, identical.
 
     Distinct loudness values treat NaN as equal to NaN.  ``identical`` tells
-    whether all rows of the track are equal in all 54 columns; rows are
-    compared by two independent hashes of the whole row (Murmur3 and
-    xxHash64), which avoids shuffling whole rows with their long lists.
+    whether all rows of the track are equal in all 54 columns, lists compared
+    element by element.  The ids held by several rows are found first with a
+    compact count; only those tracks' rows are then compared whole, so long
+    lists are shuffled for repeated tracks alone.
     """
-    row = F.struct(*[F.col(c) for c in FIELD_NAMES])
-    fingerprints = tracks.select(
-        "track_id",
-        "year",
-        "loudness",
-        F.struct(F.xxhash64(row).alias("x"), F.hash(row).alias("m")).alias("row_fp"),
+    repeated_ids = bounded_broadcast(
+        tracks.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("track_id")
     )
+    copies = tracks.join(repeated_ids, "track_id", "left_semi")
+    row = F.struct(*[F.col(c) for c in FIELD_NAMES])
     return (
-        fingerprints.groupBy("track_id")
+        copies.groupBy("track_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             _distinct_with_null("year").alias("n_years"),
             _distinct_with_null("loudness").alias("n_loudness"),
-            (F.count_distinct("row_fp") == 1).alias("identical"),
+            (F.count_distinct(row) == 1).alias("identical"),
         )
-        .where(F.col("n_rows") > 1)
         .select(
             "track_id",
             "n_rows",
