@@ -160,7 +160,7 @@ def gather_hits(matched: DataFrame, keys: Sequence[str], carry: Sequence[str] =
 
 def song_hits(
     songs: DataFrame,
-    lexicon: DataFrame,
+    lexicon: Lexicon,
     keys: Sequence[str],
     carry: Sequence[str] = (),
     terms: str = "terms",
@@ -176,7 +176,7 @@ def song_hits(
 
 def classify(
     songs: DataFrame,
-    lexicon: DataFrame,
+    lexicon: Lexicon,
     keys: Sequence[str],
     carry: Sequence[str] = (),
     terms: str = "terms",
@@ -199,7 +199,7 @@ def classify(
 
 def genre_scores(
     songs: DataFrame,
-    lexicon: DataFrame,
+    lexicon: Lexicon,
     keys: Sequence[str],
     terms: str = "terms",
     freqs: str = "freqs",
@@ -224,7 +224,7 @@ def songs_in_genre(classified: DataFrame, genre: str) -> DataFrame:
     return classified.where(F.col("primary_genre") == F.lit(genre))
 
 
-def keyword_hits(songs: DataFrame, lexicon: DataFrame, terms: str = "terms", freqs: str = "freqs") -> DataFrame:
+def keyword_hits(songs: DataFrame, lexicon: Lexicon, terms: str = "terms", freqs: str = "freqs") -> DataFrame:
     """Use of each lexicon keyword: genre, keyword, n_terms, n_songs, weight.
 
     n_terms counts matching term occurrences, n_songs the songs with at least
@@ -245,7 +245,7 @@ def keyword_hits(songs: DataFrame, lexicon: DataFrame, terms: str = "terms", fre
     ).select("genre", "keyword", "n_terms", "n_songs", "weight")
 
 
-def unmatched_terms(songs: DataFrame, lexicon: DataFrame, terms: str = "terms") -> DataFrame:
+def unmatched_terms(songs: DataFrame, lexicon: Lexicon, terms: str = "terms") -> DataFrame:
     """Terms that contain no lexicon keyword: term, n_songs, n_occurrences."""
     exploded = songs.select(
         F.monotonically_increasing_id().alias("song_key"),
@@ -288,7 +288,7 @@ def compare_lexicons(
 
     def labels(lexicon_id: int) -> tuple[Column, Column]:
         own = F.filter("hits", lambda h: h["lexicon_id"] == lexicon_id)
-        walk = _walk(_scores(F.transform(own, lambda h: F.struct(h["pos"], h["genre_ord"], h["freq"]))))
+        walk = _walk(_scores(own))
         return genre_name(walk["primary"]), genre_name(walk["secondary"])
 
     (p1, s1), (p2, s2) = labels(0), labels(1)

@@ -35,13 +35,15 @@ class SongFileJob:
     result: DataFrame
     positioned: DataFrame
     fault: Column
+    offsets: DataFrame | None = None
     extra: dict = field(default_factory=dict)
 
     def set_aside(self) -> DataFrame:
         """Lines the job left out: file_path, line_no, line, reason."""
-        offsets = line_offsets(self.positioned)
+        if self.offsets is None:
+            self.offsets = line_offsets(self.positioned)
         bad = self.positioned.withColumn("reason", self.fault).where(F.col("reason").isNotNull())
-        return number_lines(bad, offsets).select(*SET_ASIDE_COLUMNS)
+        return number_lines(bad, self.offsets).select(*SET_ASIDE_COLUMNS)
 
 
 def _strict(positioned: DataFrame, fault: Column) -> DataFrame:
@@ -90,7 +92,7 @@ def mode_histograms_job(spark: SparkSession, root: str, out: str | None = None,
     return SongFileJob(result, positioned, fault)
 
 
-def classify_lines(positioned: DataFrame, lexicon: DataFrame, keys=("file_path",), carry=()) -> DataFrame:
+def classify_lines(positioned: DataFrame, lexicon: genres.Lexicon, keys=("file_path",), carry=()) -> DataFrame:
     """Primary and secondary genre of the classifiable lines of a scan."""
     songs = line_terms(positioned, *keys, carry=carry)
     return genres.classify(songs, lexicon, [*keys, "track_id"], carry)
@@ -128,11 +130,10 @@ def genre_labels_job(spark: SparkSession, root: str, out: str | None = None, str
     numbered = number_lines(positioned, offsets)
     lexicon = genres.checked_lexicon(lx.default_lexicon(spark), known_small=True)
     labels = classify_lines(numbered, lexicon, keys=("file_path", "line_no"))
-    job = SongFileJob(labels, positioned, fault)
+    job = SongFileJob(labels, positioned, fault, offsets)
     if out:
         labels.write.mode("overwrite").parquet(f"{out}/labels")
-        set_aside = number_lines(positioned.withColumn("reason", fault).where(F.col("reason").isNotNull()), offsets)
-        set_aside.select(*SET_ASIDE_COLUMNS).write.mode("overwrite").parquet(f"{out}/set_aside")
+        job.set_aside().write.mode("overwrite").parquet(f"{out}/set_aside")
         job.result = spark.read.parquet(f"{out}/labels")
     return job
 
@@ -150,11 +151,10 @@ def song_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> S
     fault = line_error(F.col("line"))
     offsets = line_offsets(positioned)
     songs = type_songs(number_lines(positioned, offsets))
-    job = SongFileJob(songs, positioned, fault)
+    job = SongFileJob(songs, positioned, fault, offsets)
     if out:
         songs.write.mode("overwrite").parquet(f"{out}/songs")
-        quarantine = number_lines(positioned.withColumn("reason", fault).where(F.col("reason").isNotNull()), offsets)
-        quarantine.select(*SET_ASIDE_COLUMNS).write.mode("overwrite").parquet(f"{out}/quarantine")
+        job.set_aside().write.mode("overwrite").parquet(f"{out}/quarantine")
         job.result = spark.read.parquet(f"{out}/songs")
     return job
 
