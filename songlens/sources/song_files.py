@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 
 from songlens.runtime import bounded_broadcast
 
-_POSITION_COLUMNS = ("file_uri", "split_start", "row_id")
-
 
 def _root_path(root: str) -> str:
     """The path part of a folder, absolute, as it appears in decoded file URIs."""
