@@ -91,3 +91,38 @@ def test_labels_stream_with_one_file_per_batch(spark, scratch):
     labels = spark.read.parquet(os.path.join(out, "labels"))
     assert labels.count() == 3
     assert labels.select("batch_id").distinct().count() == 2
+
+
+def _replay_last_batch(checkpoint: str) -> None:
+    """Make the last batch look uncommitted, as after a crash between writing output and committing."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batches_neither_lose_nor_repeat_rows(spark, scratch):
+    watched, out = _land_in_waves(spark, scratch, song_streams.genre_labels_stream)
+    before = _rows(spark.read.parquet(os.path.join(out, "labels")), "file_path", "line_no", "primary_genre")
+    _replay_last_batch(os.path.join(scratch, "checkpoint"))
+    song_streams.genre_labels_stream(spark, watched, out, os.path.join(scratch, "checkpoint")).awaitTermination()
+    after = _rows(spark.read.parquet(os.path.join(out, "labels")), "file_path", "line_no", "primary_genre")
+    assert after == before and len(after) == 5
+
+
+def test_replayed_batch_does_not_count_twice_in_the_running_matrix(spark, scratch):
+    watched, out = _land_in_waves(spark, scratch, song_streams.genre_crossover_stream)
+    cols = ("primary_genre", "secondary_genre", "n_songs", "total", "pct")
+    before = _rows(spark.read.parquet(os.path.join(out, "matrix")), *cols)
+    _replay_last_batch(os.path.join(scratch, "checkpoint"))
+    song_streams.genre_crossover_stream(spark, watched, out, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert _rows(spark.read.parquet(os.path.join(out, "matrix")), *cols) == before
+
+
+def test_replayed_batch_keeps_the_trend_state_right(spark, scratch):
+    watched, out = _land_in_waves(spark, scratch, song_streams.loudness_trend_stream)
+    before = _rows(spark.read.parquet(out), "year", "avg_loudness")
+    _replay_last_batch(os.path.join(scratch, "checkpoint"))
+    song_streams.loudness_trend_stream(spark, watched, out, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert _rows(spark.read.parquet(out), "year", "avg_loudness") == before
