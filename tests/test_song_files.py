@@ -49,3 +49,12 @@ def test_relative_paths_with_spaces_percent_signs_and_non_ascii_names(spark):
     write_tree(root, {"dír ü/file ñ+x%41.tsv": ["a"], "plain.tsv": ["b"]})
     got = sorted((r.file_path, r.line) for r in scan_lines(spark, root).collect())
     assert got == [("dír ü/file ñ+x%41.tsv", "a"), ("plain.tsv", "b")]
+
+
+def test_line_numbers_without_a_checkpoint_folder(spark, scratch, monkeypatch):
+    import songlens.runtime as runtime
+
+    monkeypatch.setattr(runtime, "checkpoint_dir", lambda session: None)
+    write_tree(scratch, {"a.tsv": ["x", "y", "z"], "b/c.tsv": ["", "w"]})
+    got = sorted((r.file_path, r.line_no, r.line) for r in number_lines(scan_song_files(spark, scratch)).collect())
+    assert got == [("a.tsv", 1, "x"), ("a.tsv", 2, "y"), ("a.tsv", 3, "z"), ("b/c.tsv", 1, ""), ("b/c.tsv", 2, "w")]
