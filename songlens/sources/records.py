@@ -22,9 +22,6 @@ from songlens.schema import FIELD_INDEX, FIELD_KIND, FIELD_NAMES, N_FIELDS
 
 DEFAULT_KEYS = ("file_path", "line_no")
 
-# Up to this many fields are taken one by one; more are taken from the line cut once.
-FEW_FIELDS = 8
-
 EMPTY = "empty"
 TOO_FEW_FIELDS = "too_few_fields"
 
@@ -47,15 +44,26 @@ def line_error(line: Column) -> Column:
     )
 
 
+# Fields before this position lie ahead of the long analysis lists (bars,
+# beats, sections, segments, tatums), so reading up to them is cheap.
+EARLY_FIELDS = FIELD_INDEX["bars_confidence"]
+
+
 def raw_field(line: Column, name: str) -> Column:
     """The text of one field of a well-formed line.
 
-    ``substring_index`` finds the field by scanning bytes for tabs, without
-    cutting the whole line into strings; the scan never fails, so it is safe
-    even where Spark evaluates it before a well-formedness test.
+    A field ahead of the long analysis lists is read with byte-level
+    ``substring_index``, which only scans and copies the short start of the
+    line.  A later field comes from one cut of the whole line, shared by all
+    such fields of the same projection or filter (Spark's code generation
+    evaluates the common ``split`` once per row).  Neither access fails on a
+    short line, which matters because shared subexpressions may be evaluated
+    before a well-formedness test has ruled the line out.
     """
     index = FIELD_INDEX[name]
-    return F.substring_index(F.substring_index(line, "\t", index + 1), "\t", -1)
+    if index < EARLY_FIELDS:
+        return F.substring_index(F.substring_index(line, "\t", index + 1), "\t", -1)
+    return field_of(cut_line(line), name)
 
 
 def cut_line(line: Column) -> Column:
@@ -143,9 +151,6 @@ def parse_songs(
     if unknown:
         raise ValueError(f"unknown song fields: {unknown}")
     keep = _keys(lines, keys)
-    if len(names) <= FEW_FIELDS:
-        line = F.col("line")
-        return lines.where(well_formed(line)).select(*keep, *[raw_field(line, n).alias(n) for n in names])
     cut = lines.where(well_formed(F.col("line"))).select(*keep, cut_line(F.col("line")).alias("_fields"))
     return cut.select(*keep, *[field_of(F.col("_fields"), n).alias(n) for n in names])
 
