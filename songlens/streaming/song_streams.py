@@ -40,11 +40,21 @@ from songlens.sources.song_files import line_offsets, number_lines, relative_pat
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
-def watch_song_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the lines of song files landing under ``root``: file_path, line, file_uri, split_start."""
+def watch_song_files(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, max_file_age: str | None = None
+) -> DataFrame:
+    """A stream of the lines of song files landing under ``root``: file_path, line, file_uri, split_start.
+
+    The file source skips a file whose modification time is older than the
+    newest file it has seen by more than ``max_file_age`` (Spark's default
+    is 7 days).  When deliveries keep old timestamps, pass a longer age; the
+    source then remembers more seen files on the driver.
+    """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     lines = reader.load(root)
     return lines.select(
         relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
