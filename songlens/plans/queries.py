@@ -153,6 +153,18 @@ def loudness_trend_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def artist_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs and share per artist and primary genre: artist_id, primary_genre, n_songs, share.
+
+    Songs are counted per (artist, genre) before the per-artist share is
+    taken, so an artist holding a large part of all lines reaches the
+    share step as at most 16 rows.
+    """
+    labels = _line_labels(spark, folder, _default_lexicon(spark), carry=("artist_id",))
+    counts = labels.groupBy("artist_id", "primary_genre").agg(F.count(F.lit(1)).alias("n_songs"))
+    return crossover.share_within(counts, "artist_id")
+
+
 def _hand_kept_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return genres.checked_lexicon(lx.accepted_lexicon(read_table(spark, folder, "genre_terms")))
 
