@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlens.functions.lists import is_float_list, split_tokens
 from songlens.runtime import bounded_broadcast
 from songlens.functions.numbers import is_float_text, is_int_text
-from songlens.sources.records import EMPTY, TOO_FEW_FIELDS, raw_field, well_formed
+from songlens.sources.records import EMPTY, TOO_FEW_FIELDS, line_error, raw_field, well_formed
 from songlens.schema import FIELD_NAMES
 
 # Number fields checked by the line report, in the order their faults are reported.
@@ -137,3 +137,51 @@ def track_copies(tracks: DataFrame) -> DataFrame:
             "identical",
         )
     )
+
+
+def delivery_inventory(lines: DataFrame) -> DataFrame:
+    """Per delivered file: file_path, landed_at, n_lines, n_bad_lines, repeat_of.
+
+    ``repeat_of`` names the earliest file (by landing time, then path) whose
+    lines are the same as this file's, line for line, when that file is not
+    this one.  Files are first grouped by a fingerprint (line count and an
+    exact sum of per-line hashes); each file is then checked line by line
+    against the earliest file of its group only, so the work stays linear
+    even when a file is resent many times.  A reported repeat is always
+    exact; a repeat is missed only if a different file shares the
+    fingerprint and landed first (odds about 2^-64).
+    """
+    keyed = lines.select(
+        "file_path",
+        "line_no",
+        "landed_at",
+        F.sha2(F.col("line"), 256).alias("line_fp"),
+        line_error(F.col("line")).alias("fault"),
+    )
+    per_file = keyed.groupBy("file_path").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("fault").alias("n_bad_lines"),
+        F.sum(F.xxhash64("line_no", "line_fp").cast("decimal(38,0)")).alias("content_fp"),
+    )
+    group = Window.partitionBy("n_lines", "content_fp").orderBy("landed_at", "file_path")
+    with_first = per_file.withColumn("first_file", F.first("file_path").over(group))
+    candidates = bounded_broadcast(
+        with_first.where(F.col("file_path") != F.col("first_file")).select("file_path", "first_file")
+    )
+    candidate_lines = keyed.join(candidates, "file_path").select("file_path", "first_file", "line_no", "line_fp")
+    first_lines = keyed.select(
+        F.col("file_path").alias("first_file"), "line_no", F.col("line_fp").alias("first_fp")
+    )
+    mismatched = (
+        candidate_lines.join(first_lines, ["first_file", "line_no"], "left")
+        .where(F.col("first_fp").isNull() | (F.col("line_fp") != F.col("first_fp")))
+        .select("file_path")
+        .distinct()
+    )
+    repeats = candidates.join(mismatched, "file_path", "left_anti").select(
+        "file_path", F.col("first_file").alias("repeat_of")
+    )
+    return per_file.join(repeats, "file_path", "left").select(
+        "file_path", "landed_at", "n_lines", "n_bad_lines", "repeat_of"
+    )

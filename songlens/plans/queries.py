@@ -101,6 +101,11 @@ def duplicate_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_lines_report(_lines(spark, folder))
 
 
+def delivery_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, bad lines, landing time and repeated content of each delivered file."""
+    return quality.delivery_inventory(_lines(spark, folder))
+
+
 def term_list_check(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose frequency list does not line up with their term list."""
     parsed = records.parse_songs(_lines(spark, folder), fields=("track_id", "artist_terms", "artist_terms_freq"))

@@ -66,3 +66,30 @@ def test_duplicate_lines_report(spark):
     lines = spark.createDataFrame(rows, "file_path string, line_no long, landed_at timestamp, line string")
     got = [(r.line, r.n_copies, r.n_files, r.first_landed_at) for r in quality.duplicate_lines_report(lines).collect()]
     assert got == [("x\ty", 3, 2, datetime(2026, 1, 1))]
+
+
+def test_delivery_inventory_finds_files_repeated_line_for_line(spark):
+    from datetime import datetime
+
+    def rows(path, day, texts):
+        return [(path, i + 1, datetime(2026, 1, day), t) for i, t in enumerate(texts)]
+
+    good = song_line(track_id="T")
+    data = (
+        rows("a.tsv", 5, ["x", good, ""])
+        + rows("a-resend.tsv", 9, ["x", good, ""])
+        + rows("a-again.tsv", 12, ["x", good, ""])
+        + rows("a-early-copy.tsv", 2, ["x", good, ""])
+        + rows("reordered.tsv", 6, [good, "x", ""])
+        + rows("changed.tsv", 7, ["x", good, "y"])
+    )
+    lines = spark.createDataFrame(data, "file_path string, line_no long, landed_at timestamp, line string")
+    got = {r.file_path: (r.n_lines, r.n_bad_lines, r.repeat_of) for r in quality.delivery_inventory(lines).collect()}
+    assert got == {
+        "a-early-copy.tsv": (3, 2, None),
+        "a.tsv": (3, 2, "a-early-copy.tsv"),
+        "a-resend.tsv": (3, 2, "a-early-copy.tsv"),
+        "a-again.tsv": (3, 2, "a-early-copy.tsv"),
+        "reordered.tsv": (3, 2, None),
+        "changed.tsv": (3, 2, None),
+    }
