@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,3 +74,35 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     kept = materialize(df)
     return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+_stored: list[str] = []
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write a derived table to the session's checkpoint folder and read it back.
+
+    Use it for a table that several later steps read: it is computed once, and
+    survives the loss of executors.  Without a checkpoint folder, a local
+    session gets a temporary one; a cluster needs ``spark.checkpoint.dir``.
+    :func:`release_stored` deletes what this process has stored.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith(("local[", "local")) or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="songlens-"))
+        base = checkpoint_dir(spark)
+    path = f"{base}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    _stored.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_stored(spark: SparkSession) -> None:
+    """Delete the tables that :func:`store` wrote; results that still read them must be saved first."""
+    context = spark.sparkContext
+    while _stored:
+        path = context._jvm.org.apache.hadoop.fs.Path(_stored.pop())
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
