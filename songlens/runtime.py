@@ -79,25 +79,31 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 _stored: list[str] = []
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Write a derived table to the session's checkpoint folder and read it back.
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, which every executor can reach.
 
-    Use it for a table that several later steps read: it is computed once, and
-    survives the loss of executors.  Without a checkpoint folder, a local
-    session gets a temporary one; a cluster needs ``spark.checkpoint.dir``.
-    :func:`release_stored` deletes what this process has stored.
+    Without one, a local session gets a temporary folder; a cluster needs
+    ``spark.checkpoint.dir``.
     """
-    spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith(("local[", "local")) or "cluster" in spark.sparkContext.master:
+    if not checkpoint_dir(spark):
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="songlens-"))
-        base = checkpoint_dir(spark)
-    path = f"{base}/table-{uuid.uuid4()}"
+    return checkpoint_dir(spark)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write a derived table to the session's shared folder and read it back.
+
+    Use it for a table that several later steps read: it is computed once, and
+    survives the loss of executors.  :func:`release_stored` deletes what this
+    process has stored.
+    """
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
     df.write.parquet(path)
     _stored.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def release_stored(spark: SparkSession) -> None:
