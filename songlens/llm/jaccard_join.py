@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songlens.llm.sieve import mark_likely
 from songlens.llm.text_arrays import Words, mix, slices, window_hashes
 from songlens.runtime import store
 
@@ -238,8 +239,8 @@ def near_duplicate_classes(
         .agg(F.min("doc_id").alias("set_id"), F.count(F.lit(1)).alias("n_copies"), F.first("sketch").alias("sketch"))
     )
     links = store(candidate_links(sets.where("set_id is not null").select("set_id", "sketch"), threshold, recall))
-    ids = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    grams = store(shingle_sets(docs.join(ids, "doc_id").dropDuplicates(["doc_id"]), size))
+    linked = mark_likely(docs, "doc_id", links.select(F.explode(F.array("a", "b")).alias("doc_id"))).where("likely")
+    grams = store(shingle_sets(linked.select("doc_id", "text"), size).dropDuplicates(["set_id"]))
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     links = store(
         links.join(grams.toDF("a", "grams_a"), "a")

@@ -31,7 +31,7 @@ from songlens.llm.text_arrays import slices
 
 SEQUENCE_LENGTH = 2048
 OPEN_BINS = 4096
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 class OpenBins:

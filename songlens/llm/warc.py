@@ -26,7 +26,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlens.runtime import shared_folder
+from songlens.llm.sieve import mark_likely
+from songlens.runtime import shared_folder, store
 
 RANGE_BYTES = 32 << 20
 CHUNK = 1 << 16
@@ -80,8 +81,12 @@ def write_archives(pages: DataFrame, folder: str, min_revisit: int = MIN_REVISIT
         .where(F.col("n") > 1)
         .drop("n")
     )
+    firsts = store(firsts)
+    marked = mark_likely(pages, "digest", firsts)  # most payloads are unique and need not be moved to find that out
+    unique = marked.where(~F.col("likely")).withColumn("first_id", F.lit(None).cast("bigint"))
+    known = marked.where("likely").join(firsts, "digest", "left").unionByName(unique)
     revisit = F.when(F.col("first_id") != F.col("page_id"), F.col("first_id"))
-    records = pages.join(firsts, "digest", "left").select(
+    records = known.select(
         "page_id", "url", F.when(revisit.isNull(), F.col("payload")).alias("payload"), "length", "digest", revisit.alias("refers_to")
     )
 
