@@ -37,8 +37,8 @@ def bad_token_pattern(token_pattern: str) -> str:
     prefix = ""
     if token_pattern.startswith("(?i)"):
         prefix, token_pattern = "(?i)", token_pattern[len("(?i)"):]
-    token = token_pattern.removeprefix("^").removesuffix("$")
-    return f"{prefix}(^|,)(?!({token})?(,|$))"
+    token = token_pattern.removeprefix(r"\A").removesuffix(r"\z")
+    return rf"{prefix}(\A|,)(?!({token})?(,|\z))"
 
 
 def _numeric_list(text: Column, pattern: str, target: str, strict: bool, what: str) -> Column:

@@ -8,7 +8,9 @@ against the exact grammar and only then cast:
 * a float is decimal text with optional sign, fraction and exponent, or
   ``NaN`` or ``Infinity`` (optionally signed), read as a 32-bit float.
 
-Anything else, the empty string included, is not a number.
+Anything else, the empty string and a trailing carriage return included, is
+not a number: the patterns end in ``\\z``, as ``$`` also matches before a final
+line break.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-FLOAT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
+FLOAT_PATTERN = r"\A[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 FLOAT_PATTERN_ANY_CASE = r"(?i)" + FLOAT_PATTERN
 
 # Exclusive upper bounds of the tempo classes in beats per minute; a rounded
