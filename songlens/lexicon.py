@@ -4,8 +4,8 @@ Genres are ordered; the order decides ties and the secondary genre, so it is
 part of the result.  A genre's keywords are matched as case-sensitive
 substrings of artist terms.
 
-The default keyword lists are MIT-licensed word lists; their permission
-notice applies to them.
+The default keyword lists are MIT-licensed word lists; their licence is in
+``KEYWORD_LISTS_LICENSE.txt`` beside this file.
 """
 
 from __future__ import annotations
