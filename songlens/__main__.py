@@ -3,10 +3,10 @@
     python -m songlens trend    INPUT OUT [--strict]
     python -m songlens modes    INPUT OUT [--strict]
     python -m songlens genres   INPUT OUT [--strict]
-    python -m songlens labels   INPUT OUT
-    python -m songlens ingest   INPUT OUT
+    python -m songlens labels   INPUT OUT [--strict]
+    python -m songlens ingest   INPUT OUT [--strict]
     python -m songlens stream-<job> INPUT OUT CHECKPOINT [--every SECONDS | --once]
-                                         (job: trend, modes, genres, labels, ingest)
+                                         (job: trend, modes, genres, labels, ingest, set-aside)
 
 INPUT is a folder tree of song files.  Batch jobs write their result and the
 lines they set aside under OUT (replacing earlier output); streams keep OUT
@@ -31,6 +31,7 @@ STREAMS = {
     "stream-genres": song_streams.genre_crossover_stream,
     "stream-labels": song_streams.genre_labels_stream,
     "stream-ingest": song_streams.song_ingest_stream,
+    "stream-set-aside": song_streams.set_aside_stream,
 }
 BATCH = ("trend", "modes", "genres", "labels", "ingest")
 
@@ -43,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("checkpoint", nargs="?")
     parser.add_argument("--strict", action="store_true", help="fail the whole job on the first bad line")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument(
+        "--max-file-age", default=song_streams.NEVER_TOO_OLD, help="skip files older than the newest one by more than this"
+    )
     parser.add_argument("--every", type=int, default=60, help="seconds between micro-batches of a stream")
     parser.add_argument("--once", action="store_true", help="process the files that have arrived, then stop")
     args = parser.parse_args(argv)
@@ -58,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
             args.checkpoint,
             trigger=trigger,
             max_files_per_trigger=args.max_files_per_trigger,
+            max_file_age=args.max_file_age,
         ).awaitTermination()
         return 0
     if args.job == "trend":
@@ -70,10 +75,10 @@ def main(argv: list[str] | None = None) -> int:
         job.result.write.mode("overwrite").parquet(f"{args.out}/matrix")
         job.extra["table"].write.mode("overwrite").option("header", True).csv(f"{args.out}/table")
     elif args.job == "labels":
-        jobs.genre_labels_job(spark, args.input, out=args.out)
+        jobs.genre_labels_job(spark, args.input, out=args.out, strict=args.strict)
         return 0
     else:
-        jobs.song_ingest_job(spark, args.input, out=args.out)
+        jobs.song_ingest_job(spark, args.input, out=args.out, strict=args.strict)
         return 0
     if not args.strict:
         job.set_aside().write.mode("overwrite").parquet(f"{args.out}/set_aside")

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songlens.lexicon import GENRES, MAX_LEXICON_ENTRIES, OTHER_ORD, genre_name
-from songlens.runtime import bounded_broadcast
 
 N_SCORED = len(GENRES) - 1  # OTHER never scores
 
@@ -91,7 +90,7 @@ def _substring_matches(term_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     keywords have, and those are equi-joined with the keywords, so the work
     grows with the terms and the lexicon instead of their product.
     """
-    lengths = bounded_broadcast(lexicon.select(F.length("keyword").alias("klen")).distinct())
+    lengths = lexicon.select(F.length("keyword").alias("klen")).distinct()
     terms = term_rows.select("term").where(F.length("term") > 0).distinct()
     starts = terms.select("term", F.explode(F.sequence(F.lit(1), F.length("term"))).alias("start"))
     pieces = starts.join(lengths, F.col("start") + F.col("klen") - 1 <= F.length("term")).select(

@@ -7,7 +7,9 @@ all-or-nothing behaviour of failing on the first bad line.
 
 The set-aside list numbers lines, which costs one extra pass over the input
 (see :mod:`songlens.sources.song_files`), so it is only computed when asked
-for with :meth:`SongFileJob.set_aside`.
+for with :meth:`SongFileJob.set_aside`.  Numbered lines are stored in the
+session's shared folder; jobs given an output folder delete them when done, and
+:func:`songlens.runtime.release_stored` does so for other results.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 from songlens import lexicon as lx
 from songlens.operators import audio, crossover, genres
 from songlens.plans.songs import line_fault, line_terms
+from songlens.runtime import n_stored, release_stored
 from songlens.sources.records import line_error, type_songs, typed_field, unskippable
-from songlens.sources.song_files import line_offsets, number_lines, scan_song_files
+from songlens.sources.song_files import number_lines, scan_song_files
 
 SET_ASIDE_COLUMNS = ("file_path", "line_no", "line", "reason")
 
@@ -35,15 +38,21 @@ class SongFileJob:
     result: DataFrame
     positioned: DataFrame
     fault: Column
-    offsets: DataFrame | None = None
+    numbered: DataFrame | None = None
     extra: dict = field(default_factory=dict)
 
     def set_aside(self) -> DataFrame:
         """Lines the job left out: file_path, line_no, line, reason."""
-        if self.offsets is None:
-            self.offsets = line_offsets(self.positioned)
-        bad = self.positioned.withColumn("reason", self.fault).where(F.col("reason").isNotNull())
-        return number_lines(bad, self.offsets).select(*SET_ASIDE_COLUMNS)
+        if self.numbered is not None:
+            return self.numbered.withColumn("reason", self.fault).where(F.col("reason").isNotNull()).select(*SET_ASIDE_COLUMNS)
+        return set_aside_lines(self.positioned, self.fault)
+
+
+def set_aside_lines(positioned: DataFrame, fault: Column) -> DataFrame:
+    """The lines with a fault: file_path, line_no, line, reason.  Only their text is stored for numbering."""
+    marked = positioned.withColumn("reason", fault)
+    marked = marked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return number_lines(marked).where(F.col("reason").isNotNull()).select(*SET_ASIDE_COLUMNS)
 
 
 def _strict(positioned: DataFrame, fault: Column) -> DataFrame:
@@ -125,20 +134,21 @@ def genre_labels_job(spark: SparkSession, root: str, out: str | None = None, str
     (both replaced), and the result is the labels table read back.
     """
     fault = line_fault(F.col("line"), terms=True)
+    before = n_stored()
     positioned = _scan(spark, root, fault, strict)
-    offsets = line_offsets(positioned)
-    numbered = number_lines(positioned, offsets)
+    numbered = number_lines(positioned)
     lexicon = genres.checked_lexicon(lx.default_lexicon(spark), known_small=True)
     labels = classify_lines(numbered, lexicon, keys=("file_path", "line_no"))
-    job = SongFileJob(labels, positioned, fault, offsets)
+    job = SongFileJob(labels, positioned, fault, numbered)
     if out:
         labels.write.mode("overwrite").parquet(f"{out}/labels")
         job.set_aside().write.mode("overwrite").parquet(f"{out}/set_aside")
-        job.result = spark.read.parquet(f"{out}/labels")
+        job.result, job.numbered = spark.read.parquet(f"{out}/labels"), None
+        release_stored(spark, before)
     return job
 
 
-def song_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> SongFileJob:
+def song_ingest_job(spark: SparkSession, root: str, out: str | None = None, strict: bool = False) -> SongFileJob:
     """Load song files into a typed 54-field songs table with a quarantine.
 
     Result columns: file_path, line_no and the 54 typed fields, one row per
@@ -147,15 +157,17 @@ def song_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> S
     Parquet (``<out>/songs`` and ``<out>/quarantine``, replacing earlier
     output) and the result is the songs table read back.
     """
-    positioned = scan_song_files(spark, root)
+    before = n_stored()
     fault = line_error(F.col("line"))
-    offsets = line_offsets(positioned)
-    songs = type_songs(number_lines(positioned, offsets))
-    job = SongFileJob(songs, positioned, fault, offsets)
+    positioned = _scan(spark, root, fault, strict)
+    numbered = number_lines(positioned)
+    songs = type_songs(numbered)
+    job = SongFileJob(songs, positioned, fault, numbered)
     if out:
         songs.write.mode("overwrite").parquet(f"{out}/songs")
         job.set_aside().write.mode("overwrite").parquet(f"{out}/quarantine")
-        job.result = spark.read.parquet(f"{out}/songs")
+        job.result, job.numbered = spark.read.parquet(f"{out}/songs"), None
+        release_stored(spark, before)
     return job
 
 

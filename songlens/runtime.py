@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows above which a derived table is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 # Settings the jobs are written for.  Adaptive execution coalesces small
 # shuffle partitions, splits skewed ones and turns joins with a small side
@@ -56,27 +54,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small derived table once and cut its lineage.
-
-    The table is checkpointed to the session's checkpoint folder when one is
-    set (it then survives the loss of executors), and cached otherwise.
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
-
-    Larger tables are returned unmarked and joined by shuffle.
-    """
-    kept = materialize(df)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
-
-
-_stored: list[str] = []
+_stored = threading.local()  # each streaming batch has its own thread
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -102,13 +80,35 @@ def store(df: DataFrame) -> DataFrame:
     """
     path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
     df.write.parquet(path)
-    _stored.append(path)
+    _paths().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_stored(spark: SparkSession) -> None:
-    """Delete the tables that :func:`store` wrote; results that still read them must be saved first."""
-    context = spark.sparkContext
-    while _stored:
-        path = context._jvm.org.apache.hadoop.fs.Path(_stored.pop())
+def _paths() -> list[str]:
+    return _stored.__dict__.setdefault("paths", [])
+
+
+def n_stored() -> int:
+    """How many tables this thread has stored and not released."""
+    return len(_paths())
+
+
+def release_stored(spark: SparkSession, keep: int = 0) -> None:
+    """Delete the tables that this thread stored, but for the first ``keep``.
+
+    Results that still read them must be saved first.
+    """
+    context, paths = spark.sparkContext, _paths()
+    while len(paths) > keep:
+        path = context._jvm.org.apache.hadoop.fs.Path(paths.pop())
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables stored within the block when it ends."""
+    before = n_stored()
+    try:
+        yield
+    finally:
+        release_stored(spark, before)

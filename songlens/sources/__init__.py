@@ -10,14 +10,13 @@ from songlens.sources.records import (
     validate_songs,
     well_formed,
 )
-from songlens.sources.song_files import line_offsets, number_lines, position_lines, scan_lines, scan_song_files
+from songlens.sources.song_files import number_lines, position_lines, scan_lines, scan_song_files
 from songlens.sources.tables import read_table
 
 __all__ = [
     "cast_fields",
     "check_well_formed",
     "line_error",
-    "line_offsets",
     "number_lines",
     "position_lines",
     "parse_songs",

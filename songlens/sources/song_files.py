@@ -15,9 +15,7 @@ without ever gathering a whole file in one task:
    file;
 3. line_no = lines in earlier splits + (row_id - first row_id of the split) + 1.
 
-The split table has one row per split, so it is tiny next to the data; it is
-computed once, and broadcast when its row count is below a bound and joined
-by shuffle otherwise.
+The split table has one row per split, so it is tiny next to the data.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from songlens.runtime import bounded_broadcast
+from songlens.runtime import store
 
 
 def _root_path(root: str) -> str:
@@ -42,12 +40,12 @@ def relative_path(file_uri, root: str):
     """Path of a scanned file relative to the root folder.
 
     The file URI is decoded first (``url_decode`` reads '+' as a space, so
-    literal plus signs are protected), then everything up to the root folder
-    is cut off.
+    literal plus signs are protected).  Then its scheme and host are cut off, and
+    after them the root folder, which the rest starts with.
     """
     decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
-    prefix = _root_path(root) + "/"
-    return F.substr(decoded, F.instr(decoded, prefix) + F.lit(len(prefix)))
+    path = F.regexp_replace(decoded, r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.substr(path, F.lit(len(_root_path(root)) + 2))
 
 
 def scan_song_files(spark: SparkSession, root: str) -> DataFrame:
@@ -98,21 +96,17 @@ def split_offsets(positioned: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(positioned: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+def number_lines(positioned: DataFrame) -> DataFrame:
     """Add line_no (1-based, per file) to positioned lines and drop the position columns.
 
-    ``offsets`` may be passed (from :func:`line_offsets`) when several outputs
-    number the same scan.
+    Row ids depend on how Spark cuts the files into splits, which may differ from one
+    read to the next.  So the lines are stored first, and both the ids and
+    the split table come from that one read.  Filter by content only afterwards:
+    every line counts.
     """
-    if offsets is None:
-        offsets = line_offsets(positioned)
-    numbered = positioned.join(offsets, ["file_uri", "split_start"]).withColumn(
+    stored = store(positioned)
+    numbered = stored.join(split_offsets(stored), ["file_uri", "split_start"]).withColumn(
         "line_no",
         F.col("lines_before") + (F.col("row_id") - F.col("first_row_id")) + F.lit(1),
     )
     return numbered.drop("file_uri", "split_start", "row_id", "first_row_id", "lines_before")
-
-
-def line_offsets(positioned: DataFrame) -> DataFrame:
-    """The split table, computed once and marked for broadcast when small."""
-    return bounded_broadcast(split_offsets(positioned))

@@ -19,6 +19,8 @@ batch overwrites exactly what its first attempt wrote.
   A batch only starts after the previous one committed, so its running
   counts are there; a replayed batch recomputes the same table.
 
+* :func:`set_aside_stream` lists the lines that these analyses leave out.
+
 The ``trigger`` argument is passed to ``DataStreamWriter.trigger``; the
 default processes everything that has arrived and then stops.
 ``max_files_per_trigger`` bounds how many new files one micro-batch reads.
@@ -34,28 +36,29 @@ from songlens import lexicon as lx
 from songlens.operators import audio, crossover, genres
 from songlens.plans.jobs import SET_ASIDE_COLUMNS, classify_lines
 from songlens.plans.songs import line_fault
+from songlens.runtime import temporary_tables
 from songlens.sources.records import line_error, type_songs, typed_field
-from songlens.sources.song_files import line_offsets, number_lines, relative_path
+from songlens.sources.song_files import number_lines, relative_path
 
 DEFAULT_TRIGGER = {"availableNow": True}
+NEVER_TOO_OLD = "36500d"
 
 
 def watch_song_files(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, max_file_age: str | None = None
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, max_file_age: str = NEVER_TOO_OLD
 ) -> DataFrame:
     """A stream of the lines of song files landing under ``root``: file_path, line, file_uri, split_start.
 
     The file source skips a file whose modification time is older than the
-    newest file it has seen by more than ``max_file_age`` (Spark's default
-    is 7 days).  When deliveries keep old timestamps, pass a longer age; the
-    source then remembers more seen files on the driver.
+    newest file it has seen by more than ``max_file_age``.  The default never
+    skips one.  Spark then remembers every file seen on the driver (some 100
+    bytes each); where old files cannot arrive, a shorter age such as ``30d``
+    bounds that memory.
     """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
-    lines = reader.load(root)
+    lines = reader.option("maxFileAge", max_file_age).load(root)
     return lines.select(
         relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("value").alias("line"),
@@ -86,22 +89,18 @@ def song_ingest_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str = NEVER_TOO_OLD,
 ) -> StreamingQuery:
     """Append typed songs to ``<out>/songs`` and other lines to ``<out>/quarantine``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        positioned = _positioned(batch)
-        offsets = line_offsets(positioned)
-        type_songs(number_lines(positioned, offsets)).write.mode("overwrite").parquet(
-            f"{out}/songs/batch_id={batch_id}"
-        )
-        fault = line_error(F.col("line"))
-        bad = positioned.withColumn("reason", fault).where(F.col("reason").isNotNull())
-        number_lines(bad, offsets).select(*SET_ASIDE_COLUMNS).write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch_id={batch_id}"
-        )
+        with temporary_tables(batch.sparkSession):
+            numbered = number_lines(_positioned(batch))
+            type_songs(numbered).write.mode("overwrite").parquet(f"{out}/songs/batch_id={batch_id}")
+            bad = numbered.withColumn("reason", line_error(F.col("line"))).where(F.col("reason").isNotNull())
+            bad.select(*SET_ASIDE_COLUMNS).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
 
-    return _start(watch_song_files(spark, root, max_files_per_trigger), handle, checkpoint, trigger)
+    return _start(watch_song_files(spark, root, max_files_per_trigger, max_file_age), handle, checkpoint, trigger)
 
 
 def loudness_trend_stream(
@@ -111,11 +110,12 @@ def loudness_trend_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str = NEVER_TOO_OLD,
 ) -> StreamingQuery:
     """Republish the per-year mean loudness to ``<out>`` (Parquet: year, avg_loudness) after each batch."""
     fault = line_fault(F.col("line"), (("year", "int"), ("loudness", "float")))
     line = F.col("line")
-    songs = watch_song_files(spark, root, max_files_per_trigger).where(fault.isNull()).select(
+    songs = watch_song_files(spark, root, max_files_per_trigger, max_file_age).where(fault.isNull()).select(
         typed_field(line, "year").alias("year"),
         typed_field(line, "loudness", any_case=False).cast("double").alias("loudness"),
     )
@@ -137,10 +137,11 @@ def mode_histograms_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str = NEVER_TOO_OLD,
 ) -> StreamingQuery:
     """Rewrite the four histogram series in ``<out>`` after each batch."""
     line = F.col("line")
-    songs = watch_song_files(spark, root, max_files_per_trigger).where(line_error(line).isNull()).select(
+    songs = watch_song_files(spark, root, max_files_per_trigger, max_file_age).where(line_error(line).isNull()).select(
         *[typed_field(line, n, any_case=False).alias(n) for n in ("mode", "loudness", "tempo")]
     )
     running = audio.series_histograms(songs)
@@ -158,6 +159,7 @@ def genre_crossover_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str = NEVER_TOO_OLD,
 ) -> StreamingQuery:
     """Keep the crossover matrix current in ``<out>/matrix``; running pair counts go to ``<out>/pair_counts``."""
 
@@ -177,7 +179,7 @@ def genre_crossover_stream(
         matrix = crossover.matrix_columns(crossover.crossover_matrix(running))
         matrix.write.mode("overwrite").parquet(f"{out}/matrix")
 
-    return _start(watch_song_files(spark, root, max_files_per_trigger), handle, checkpoint, trigger)
+    return _start(watch_song_files(spark, root, max_files_per_trigger, max_file_age), handle, checkpoint, trigger)
 
 
 def genre_labels_stream(
@@ -187,15 +189,51 @@ def genre_labels_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str = NEVER_TOO_OLD,
 ) -> StreamingQuery:
     """Append the genre labels of each new file's lines to ``<out>/labels``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        positioned = _positioned(batch)
-        numbered = number_lines(positioned, line_offsets(positioned))
-        lexicon = genres.checked_lexicon(lx.default_lexicon(session), known_small=True)
-        labels = classify_lines(numbered, lexicon, keys=("file_path", "line_no"))
-        labels.write.mode("overwrite").parquet(f"{out}/labels/batch_id={batch_id}")
+        with temporary_tables(session):
+            lexicon = genres.checked_lexicon(lx.default_lexicon(session), known_small=True)
+            labels = classify_lines(number_lines(_positioned(batch)), lexicon, keys=("file_path", "line_no"))
+            labels.write.mode("overwrite").parquet(f"{out}/labels/batch_id={batch_id}")
+
+    return _start(watch_song_files(spark, root, max_files_per_trigger, max_file_age), handle, checkpoint, trigger)
+
 
-    return _start(watch_song_files(spark, root, max_files_per_trigger), handle, checkpoint, trigger)
+# What keeps a line out of each analysis; the labels leave out the same lines as the crossover.
+ANALYSIS_FAULTS = {
+    "loudness_trend": {"numbers": (("year", "int"), ("loudness", "float"))},
+    "mode_histograms": {"numbers": (("mode", "int"), ("loudness", "float"), ("tempo", "float"))},
+    "genre_crossover": {"terms": True},
+}
+
+
+def set_aside_stream(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = NEVER_TOO_OLD,
+) -> StreamingQuery:
+    """Append to ``<out>/set_aside`` the lines that an analysis cannot use: file_path, line_no, analysis, reason, line."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            found = [
+                F.struct(F.lit(name).alias("analysis"), line_fault(F.col("line"), **needs).alias("reason"))
+                for name, needs in ANALYSIS_FAULTS.items()
+            ]
+            faults = F.filter(F.array(*found), lambda f: f["reason"].isNotNull())
+            marked = _positioned(batch).withColumn("faults", faults)
+            marked = marked.withColumn("line", F.when(F.size("faults") > 0, F.col("line")))
+            listed = number_lines(marked).select("file_path", "line_no", F.explode("faults").alias("fault"), "line")
+            listed.select("file_path", "line_no", "fault.analysis", "fault.reason", "line").write.mode(
+                "overwrite"
+            ).parquet(f"{out}/set_aside/batch_id={batch_id}")
+
+    return _start(watch_song_files(spark, root, max_files_per_trigger, max_file_age), handle, checkpoint, trigger)
