@@ -146,6 +146,7 @@ def export_histograms(series_hist: DataFrame, path: str) -> DataFrame:
         .sortWithinPartitions("series", "bucket")
         .select("series", F.concat_ws(" ", F.col("bucket").cast("string"), F.col("n_songs").cast("string")).alias("value"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # series without songs must go, too
         .partitionBy("series")
         .text(path)
     )

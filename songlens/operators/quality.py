@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlens.functions.lists import is_float_list, split_tokens
-from songlens.runtime import bounded_broadcast
 from songlens.functions.numbers import is_float_text, is_int_text
 from songlens.sources.records import EMPTY, TOO_FEW_FIELDS, line_error, raw_field, well_formed
 from songlens.schema import FIELD_NAMES
@@ -40,24 +39,19 @@ def duplicate_lines_report(lines: DataFrame) -> DataFrame:
 
     Lines are compared byte for byte.  Rows are counted by a SHA-256
     fingerprint of the text (with its byte length), so no line text is
-    shuffled, sorted or aggregated: each repeated fingerprint keeps the row
-    id of one of its copies, and the text is fetched by joining on that id
-    (a broadcast when the repeated fingerprints are few, a shuffle join
-    otherwise).  Row ids come from ``monotonically_increasing_id`` on the
-    same scan, so both uses see the same ids.
+    aggregated: each repeated fingerprint keeps the file and line number of its
+    first copy, and the text is fetched by joining on these.
     """
-    ided = lines.where(F.col("line") != "").select(
-        F.monotonically_increasing_id().alias("row_id"), "file_path", "landed_at", "line"
-    )
-    keyed = ided.select(
-        "row_id",
+    filled = lines.where(F.col("line") != "")
+    keyed = filled.select(
+        "line_no",
         F.sha2(F.col("line"), 256).alias("fp"),
         F.octet_length("line").alias("n_bytes"),
         "file_path",
         "landed_at",
     )
     per_file = keyed.groupBy("fp", "n_bytes", "file_path").agg(
-        F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first"), F.min("row_id").alias("copy_id")
+        F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first"), F.min("line_no").alias("line_no")
     )
     repeated = (
         per_file.groupBy("fp", "n_bytes")
@@ -65,14 +59,14 @@ def duplicate_lines_report(lines: DataFrame) -> DataFrame:
             F.sum("n").alias("n_copies"),
             F.count(F.lit(1)).alias("n_files"),
             F.min("first").alias("first_landed_at"),
-            F.min("copy_id").alias("copy_id"),
+            F.min(F.struct("file_path", "line_no")).alias("copy"),
         )
         .where(F.col("n_copies") > 1)
-        .select("copy_id", "n_copies", "n_files", "first_landed_at")
+        .select("copy.file_path", "copy.line_no", "n_copies", "n_files", "first_landed_at")
     )
-    repeated = bounded_broadcast(repeated)
-    texts = ided.select(F.col("row_id").alias("copy_id"), "line")
-    return texts.join(repeated, "copy_id").select("line", "n_copies", "n_files", "first_landed_at")
+    # A row that was delivered twice under one line number gives its text once.
+    found = filled.select("file_path", "line_no", "line").join(repeated, ["file_path", "line_no"])
+    return found.dropDuplicates(["file_path", "line_no"]).select("line", "n_copies", "n_files", "first_landed_at")
 
 
 def term_list_check(parsed: DataFrame) -> DataFrame:
@@ -116,9 +110,7 @@ def track_copies(tracks: DataFrame) -> DataFrame:
     compact count; only those tracks' rows are then compared whole, so long
     lists are shuffled for repeated tracks alone.
     """
-    repeated_ids = bounded_broadcast(
-        tracks.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("track_id")
-    )
+    repeated_ids = tracks.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("track_id")
     copies = tracks.join(repeated_ids, "track_id", "left_semi")
     row = F.struct(*[F.col(c) for c in FIELD_NAMES])
     return (
@@ -127,7 +119,7 @@ def track_copies(tracks: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_rows"),
             _distinct_with_null("year").alias("n_years"),
             _distinct_with_null("loudness").alias("n_loudness"),
-            (F.count_distinct(row) == 1).alias("identical"),
+            (F.min(row) == F.max(row)).alias("identical"),
         )
         .select(
             "track_id",
@@ -164,15 +156,18 @@ def delivery_inventory(lines: DataFrame) -> DataFrame:
         F.count("fault").alias("n_bad_lines"),
         F.sum(F.xxhash64("line_no", "line_fp").cast("decimal(38,0)")).alias("content_fp"),
     )
-    group = Window.partitionBy("n_lines", "content_fp").orderBy("landed_at", "file_path")
-    with_first = per_file.withColumn("first_file", F.first("file_path").over(group))
-    candidates = bounded_broadcast(
-        with_first.where(F.col("file_path") != F.col("first_file")).select("file_path", "first_file")
+    per_content = per_file.groupBy("n_lines", "content_fp").agg(
+        F.min(F.struct("landed_at", "file_path"))["file_path"].alias("first_file"), F.count(F.lit(1)).alias("n_files")
+    )
+    candidates = (
+        per_file.join(per_content.where(F.col("n_files") > 1), ["n_lines", "content_fp"])
+        .where(F.col("file_path") != F.col("first_file"))
+        .select("file_path", "first_file")
     )
     candidate_lines = keyed.join(candidates, "file_path").select("file_path", "first_file", "line_no", "line_fp")
     first_lines = keyed.select(
         F.col("file_path").alias("first_file"), "line_no", F.col("line_fp").alias("first_fp")
-    )
+    ).join(candidates.select("first_file").distinct(), "first_file", "left_semi")
     mismatched = (
         candidate_lines.join(first_lines, ["first_file", "line_no"], "left")
         .where(F.col("first_fp").isNull() | (F.col("line_fp") != F.col("first_fp")))
@@ -185,3 +180,44 @@ def delivery_inventory(lines: DataFrame) -> DataFrame:
     return per_file.join(repeats, "file_path", "left").select(
         "file_path", "landed_at", "n_lines", "n_bad_lines", "repeat_of"
     )
+
+
+def resend_gaps(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of a resent file that differ from the file it replaces.
+
+    Returns delivery_id (the resend), replaces_id, change, line_no, old_line_no,
+    line and old_line.  Lines equal byte for byte cancel one for one, so moved
+    lines are no difference.  The others pair up by song, in line order: a pair is
+    'changed', a line without a partner 'added' or 'removed'.  A resend of a
+    file that is not listed is left out; a file without lines counts as empty.
+    """
+    listed = deliveries.select(F.col("delivery_id").alias("replaces_id"))
+    resends = deliveries.select("delivery_id", "replaces_id").join(listed, "replaces_id")
+    lines = lines.dropDuplicates(["delivery_id", "line_no"])
+    new = resends.join(lines, "delivery_id").select("delivery_id", "replaces_id", "line_no", "line", F.lit(True).alias("new"))
+    old_lines = lines.withColumnRenamed("delivery_id", "replaces_id")
+    old = resends.join(old_lines, "replaces_id").select("delivery_id", "replaces_id", "line_no", "line", F.lit(False).alias("new"))
+
+    text = F.sha2("line", 256)
+    both = new.union(old).withColumn("text", text).withColumn("song", F.sha2(F.substring_index("line", "\t", 1), 256))
+    same = Window.partitionBy("delivery_id", "new", "text").orderBy("line_no")
+    numbered = both.withColumn("copy", F.row_number().over(same))
+    partners = F.count(F.lit(1)).over(Window.partitionBy("delivery_id", "text", "copy"))
+    left = numbered.withColumn("partners", partners).where(F.col("partners") == 1)
+    turn = F.row_number().over(Window.partitionBy("delivery_id", "new", "song").orderBy("line_no"))
+    place = F.struct("line_no", "line")
+    pairs = (
+        left.withColumn("turn", turn)
+        .groupBy("delivery_id", "replaces_id", "song", "turn")
+        .agg(F.max(F.when(F.col("new"), place)).alias("now"), F.max(F.when(~F.col("new"), place)).alias("before"))
+    )
+    change = F.when(F.col("before").isNull(), "added").when(F.col("now").isNull(), "removed").otherwise("changed")
+    return pairs.select(
+        "delivery_id",
+        "replaces_id",
+        change.alias("change"),
+        F.col("now.line_no").alias("line_no"),
+        F.col("before.line_no").alias("old_line_no"),
+        F.col("now.line").alias("line"),
+        F.col("before.line").alias("old_line"),
+    )

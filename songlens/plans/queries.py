@@ -114,8 +114,10 @@ def term_list_check(spark: SparkSession, folder: str) -> DataFrame:
 
 # Raw song lines: genres.
 
-def _line_labels(spark: SparkSession, folder: str, lexicon: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def _line_labels(spark: SparkSession, folder: str, lexicon: DataFrame, carry: tuple[str, ...] = (), where=None) -> DataFrame:
     songs = line_terms(_lines(spark, folder), *LINE_KEYS, carry=carry)
+    if where is not None:
+        songs = songs.where(where)
     return genres.classify(songs, lexicon, [*LINE_KEYS, "track_id"], carry)
 
 
@@ -141,18 +143,14 @@ def genre_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Songs per known year and primary genre, with the share of that year's songs."""
-    labels = _line_labels(spark, folder, _default_lexicon(spark), carry=("year",))
-    counts = (
-        labels.where(F.col("year").isNotNull() & (F.col("year") != 0))
-        .groupBy("year", "primary_genre")
-        .agg(F.count(F.lit(1)).alias("n_songs"))
-    )
+    labels = _line_labels(spark, folder, _default_lexicon(spark), carry=("year",), where=F.col("year") != 0)
+    counts = labels.groupBy("year", "primary_genre").agg(F.count(F.lit(1)).alias("n_songs"))
     return crossover.share_within(counts, "year")
 
 
 def loudness_trend_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Mean loudness per known year and primary genre."""
-    labels = _line_labels(spark, folder, _default_lexicon(spark), carry=("year", "loudness"))
+    labels = _line_labels(spark, folder, _default_lexicon(spark), carry=("year", "loudness"), where=F.col("year") != 0)
     return audio.loudness_by_year_counted(labels, "primary_genre").select(
         "year", "primary_genre", "n_songs", "avg_loudness"
     )
@@ -377,3 +375,8 @@ def mode_share_by_genre(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("mode") == 1, 1)).alias("n_major"),
     )
     return counts.withColumn("major_share", F.col("n_major") / (F.col("n_minor") + F.col("n_major")))
+
+
+def resend_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each resent file that differ from the file it replaces, with both line numbers."""
+    return quality.resend_gaps(read_table(spark, folder, "deliveries"), read_table(spark, folder, "delivery_lines"))

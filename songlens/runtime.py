@@ -63,12 +63,14 @@ def shared_folder(spark: SparkSession) -> str:
     Without one, a local session gets a temporary folder; a cluster needs
     ``spark.checkpoint.dir``.
     """
-    if not checkpoint_dir(spark):
+    folder = checkpoint_dir(spark)
+    if not folder:
         master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="songlens-"))
-    return checkpoint_dir(spark)
+        folder = tempfile.mkdtemp(prefix="songlens-")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def store(df: DataFrame) -> DataFrame:

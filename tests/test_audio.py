@@ -63,3 +63,14 @@ def test_tempo_classes_and_rounding_keep_nulls(spark):
     assert rounded == {"a": (None, None), "b": (0, 108)}
     classes = [(r.track_id, r.tempo_bpm, r.tempo_class) for r in audio.tempo_classes(songs, "track_id").collect()]
     assert classes == [("b", 108, 110)]
+
+
+def test_export_replaces_every_series_under_dynamic_overwrite(spark, scratch):
+    old = spark.createDataFrame([("MinorTempo", 66, 1), ("MajorTempo", 66, 1)], "series string, bucket int, n_songs long")
+    new = old.where("series = 'MajorTempo'")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        audio.export_histograms(old, scratch)
+        assert [r.series for r in audio.export_histograms(new, scratch).collect()] == ["MajorTempo"]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

@@ -93,3 +93,15 @@ def test_float_list_with_empty_tokens_and_bad_tokens(spark):
     texts = ["", ",", "1,,2", ",1", "1,", "1,,x", "x", "1.2.3", "nan"]
     rows = _column(spark, texts, "string").select(split_floats(F.col("x")).alias("v")).collect()
     assert [r.v for r in rows] == [[], [], [1.0, 2.0], [1.0], [1.0], None, None, None, None]
+
+
+def test_numbers_may_not_end_in_a_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from songlens.functions import lists, numbers
+
+    row = spark.createDataFrame([("2001\r", "-7.5\n", "1,2\r", "0.5\r,1")], "i string, f string, li string, lf string").select(
+        numbers.parse_int(F.col("i")), numbers.parse_float(F.col("f")), numbers.parse_float(F.col("f"), any_case=True),
+        lists.split_ints(F.col("li")), lists.split_floats(F.col("lf")), lists.split_floats(F.col("li"), any_case=True),
+    ).first()
+    assert tuple(row) == (None,) * 6

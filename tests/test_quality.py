@@ -93,3 +93,34 @@ def test_delivery_inventory_finds_files_repeated_line_for_line(spark):
         "reordered.tsv": (3, 2, None),
         "changed.tsv": (3, 2, None),
     }
+
+
+def test_a_line_with_a_windows_line_end_has_a_bad_year(spark):
+    rows = [("f", 1, song_line(year=1999, loudness=-1, mode=0, tempo=99) + "\r")]
+    assert [r.reason for r in quality.bad_line_summary(lines_table(spark, rows)).collect()] == ["bad_year"]
+
+
+def test_resend_gaps(spark):
+    deliveries = spark.createDataFrame(
+        [(1, None), (2, 1), (3, 2), (4, 99), (5, 1), (6, 5)], "delivery_id long, replaces_id long"
+    )
+    lines = spark.createDataFrame(
+        [
+            (1, 1, "A\tx"), (1, 2, "B\tx"), (1, 3, "B\tx"), (1, 4, "C\tx"), (1, 5, "plain"),
+            # moved, one copy of B corrected, C gone, D new, the line without a tab repeated
+            (2, 1, "plain"), (2, 2, "B\tx"), (2, 3, "B\ty"), (2, 4, "A\tx"), (2, 5, "D\tx"), (2, 6, "plain"),
+            # equal to the file it replaces
+            (3, 1, "plain"), (3, 2, "B\tx"), (3, 3, "B\ty"), (3, 4, "A\tx"), (3, 5, "D\tx"), (3, 6, "plain"),
+            (4, 1, "not compared"), (6, 1, ""),
+        ],
+        "delivery_id long, line_no long, line string",
+    )
+    got = {tuple(r) for r in quality.resend_gaps(deliveries, lines).collect()}
+    assert got == {
+        (2, 1, "changed", 3, 3, "B\ty", "B\tx"),
+        (2, 1, "removed", None, 4, None, "C\tx"),
+        (2, 1, "added", 5, None, "D\tx", None),
+        (2, 1, "added", 6, None, "plain", None),
+        *((5, 1, "removed", None, n, None, line) for n, line in enumerate(["A\tx", "B\tx", "B\tx", "C\tx", "plain"], 1)),
+        (6, 5, "added", 1, None, "", None),
+    }

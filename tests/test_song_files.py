@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 from songdata import write_tree
 
-from songlens.sources.song_files import number_lines, scan_lines, scan_song_files
+from songlens.sources.song_files import number_lines, relative_path, scan_lines, scan_song_files
 
 
 def test_scan_reads_every_file_at_any_depth_byte_for_byte(spark, scratch):
@@ -58,3 +59,34 @@ def test_line_numbers_without_a_checkpoint_folder(spark, scratch, monkeypatch):
     write_tree(scratch, {"a.tsv": ["x", "y", "z"], "b/c.tsv": ["", "w"]})
     got = sorted((r.file_path, r.line_no, r.line) for r in number_lines(scan_song_files(spark, scratch)).collect())
     assert got == [("a.tsv", 1, "x"), ("a.tsv", 2, "y"), ("a.tsv", 3, "z"), ("b/c.tsv", 1, ""), ("b/c.tsv", 2, "w")]
+
+
+def test_line_numbers_hold_when_later_reads_split_the_files_differently(spark, scratch):
+    lines = [f"line {i} " + "x" * (i % 37) for i in range(4000)]
+    write_tree(scratch, {"big.tsv": lines, "b/small.tsv": ["one", "", "three"]})
+    settings = {"spark.sql.files.minPartitionNum": "9", "spark.sql.files.openCostInBytes": "1"}
+    numbered = number_lines(scan_song_files(spark, scratch))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        got = sorted((r.file_path, r.line_no, r.line) for r in numbered.collect())
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert got == [("b/small.tsv", i + 1, line) for i, line in enumerate(["one", "", "three"])] + [
+        ("big.tsv", i + 1, line) for i, line in enumerate(lines)
+    ]
+
+
+def test_relative_paths_of_bucket_roots_and_of_folders_named_like_their_bucket(spark):
+    cases = [
+        ("s3a://bucket/a/b.tsv", "s3a://bucket", "a/b.tsv"),
+        ("s3a://songs/songs/a.tsv", "s3a://songs/songs", "a.tsv"),
+        ("s3a://songs/songs/songs/a.tsv", "s3a://songs/songs/", "songs/a.tsv"),
+        ("file:///data/in/x/a.tsv", "/data/in", "x/a.tsv"),
+        ("file:/data/in/a.tsv", "file:///data/in", "a.tsv"),
+        ("hdfs://host:8020/data/a.tsv", "hdfs://host:8020/data", "a.tsv"),
+    ]
+    for uri, root, expected in cases:
+        frame = spark.createDataFrame([(uri,)], "uri string")
+        assert frame.select(relative_path(F.col("uri"), root)).first()[0] == expected

@@ -126,3 +126,46 @@ def test_replayed_batch_keeps_the_trend_state_right(spark, scratch):
     _replay_last_batch(os.path.join(scratch, "checkpoint"))
     song_streams.loudness_trend_stream(spark, watched, out, os.path.join(scratch, "checkpoint")).awaitTermination()
     assert _rows(spark.read.parquet(out), "year", "avg_loudness") == before
+
+
+def test_set_aside_stream_lists_each_line_once_per_analysis(spark, scratch):
+    _, out = _land_in_waves(spark, scratch, song_streams.set_aside_stream)
+    got = _rows(spark.read.parquet(os.path.join(out, "set_aside")), "file_path", "line_no", "analysis", "reason")
+    names = ("genre_crossover", "loudness_trend", "mode_histograms")
+    places = (("a/one-resend.tsv", 2, "empty"), ("a/one.tsv", 2, "empty"), ("three.tsv", 1, "too_few_fields"))
+    assert got == [(path, n, name, reason) for path, n, reason in places for name in names]
+
+
+def test_streams_read_files_with_old_timestamps_and_leave_no_tables(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from songlens.runtime import shared_folder
+
+    starts = {
+        "trend": (song_streams.loudness_trend_stream, "", F.col("year") == 1971),
+        "modes": (song_streams.mode_histograms_stream, "", F.col("value") == "-3 1"),
+        "genres": (song_streams.genre_crossover_stream, "matrix", (F.col("primary_genre") == "JAZZ") & (F.col("n_songs") == 1)),
+        "labels": (song_streams.genre_labels_stream, "labels", F.col("track_id") == "OLD"),
+        "ingest": (song_streams.song_ingest_stream, "songs", F.col("track_id") == "OLD"),
+    }
+    watched = os.path.join(scratch, "in")
+    write_tree(watched, {"new.tsv": [song_line(track_id="NEW", year=1999, loudness=-9, mode=0, tempo=80, artist_terms="rock", artist_terms_freq="1")]})
+
+    def run():
+        for name, (start, _, _) in starts.items():
+            start(spark, watched, os.path.join(scratch, name), os.path.join(scratch, name + "-progress")).awaitTermination()
+
+    run()
+    write_tree(watched, {"old.tsv": [song_line(track_id="OLD", year=1971, loudness=-3, mode=1, tempo=80, artist_terms="jazz", artist_terms_freq="1")]})
+    path = os.path.join(watched, "old.tsv")
+    ten_days_ago = os.path.getmtime(path) - 10 * 86400
+    os.utime(path, (ten_days_ago, ten_days_ago))
+    folder = shared_folder(spark).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    run()
+    after = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    assert after <= before
+    for name, (_, part, found) in starts.items():
+        out = os.path.join(scratch, name, part)
+        table = spark.read.text(out) if name == "modes" else spark.read.parquet(out)
+        assert table.where(found).count() > 0, name
