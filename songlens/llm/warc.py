@@ -30,6 +30,7 @@ from songlens.llm.sieve import mark_likely
 from songlens.runtime import shared_folder, store
 
 RANGE_BYTES = 32 << 20
+MAX_TASKS = 10_000
 CHUNK = 1 << 16
 MAGIC = b"\x1f\x8b\x08"
 MIN_REVISIT = 100
@@ -177,7 +178,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("start")
-    ranges = files.select("path", starts).repartition("path", "start")
+    ranges = files.select("path", starts)
+    ranges = ranges.repartition(max(1, min(ranges.count(), MAX_TASKS)))
     names = ["record_id", "record_type", "url", "payload", "payload_bytes", "payload_digest", "refers_to"]
     types = [pa.string(), pa.string(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string()]
 
