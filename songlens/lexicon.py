@@ -76,10 +76,6 @@ DEFAULT_KEYWORDS: dict[str, tuple[str, ...]] = {
     "OTHER": (),
 }
 
-# Lexicons up to this many entries are broadcast to the tasks that match
-# terms; larger ones are matched through a substring join instead.
-MAX_LEXICON_ENTRIES = 200_000
-
 
 def default_lexicon(spark: SparkSession) -> DataFrame:
     """The default lexicon as a (genre_ord, genre, keyword) table of 164 rows."""

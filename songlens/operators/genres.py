@@ -10,43 +10,26 @@ greater score makes that genre primary and the old primary secondary.  So the
 primary is the highest score above 0 (not NaN), earliest genre on ties, else
 OTHER; the secondary is the same choice among the genres before the primary.
 
-Plan: the terms are exploded (a narrow step), matched against the broadcast
-lexicon with a theta join, and gathered per song by one aggregation.  All the
-rows of a song sit in the same partition after the explode, so the map-side
-partial aggregation collapses each song to one row and only one compact row
-per song is shuffled.  Scores and the walk are array expressions on that row.
+Plan: the terms are exploded (a narrow step), their short pieces are joined with
+the first characters of the keywords, and the matches are gathered per song by one
+aggregation.  Spark broadcasts a lexicon that is small by its size estimate and
+shuffles a larger one.  All rows of a song leave the explode in one partition,
+so with a broadcast lexicon the map-side partial aggregation collapses each
+song and only one compact row per song is shuffled.  Scores and the walk are array
+expressions on that row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songlens.lexicon import GENRES, MAX_LEXICON_ENTRIES, OTHER_ORD, genre_name
+from songlens.lexicon import GENRES, OTHER_ORD, genre_name
 
 N_SCORED = len(GENRES) - 1  # OTHER never scores
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """A (genre_ord, genre, keyword) table and whether it is small enough to broadcast."""
-
-    table: DataFrame
-    small: bool
-
-
-def checked_lexicon(lexicon: DataFrame, known_small: bool = False) -> Lexicon:
-    """Wrap a lexicon for matching, counting its entries unless it is a known fixed table.
-
-    The table needs genre_ord, genre and keyword; other columns (such as a
-    lexicon id) travel with each match.
-    """
-    table = lexicon
-    small = known_small or table.count() <= MAX_LEXICON_ENTRIES
-    return Lexicon(F.broadcast(table) if small else table, small)
+PREFIX = 3  # characters by which terms and keywords are joined
 
 
 def explode_terms(songs: DataFrame, keys: Sequence[str], terms: str = "terms", freqs: str = "freqs") -> DataFrame:
@@ -69,38 +52,38 @@ def explode_terms(songs: DataFrame, keys: Sequence[str], terms: str = "terms", f
     )
 
 
-def match_keywords(term_rows: DataFrame, lexicon: Lexicon, how: str = "left") -> DataFrame:
-    """Pair each term with every lexicon keyword it contains.
+def with_keywords(term_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each term row once per lexicon keyword that the term contains, and once with nulls for the keyword.
 
-    With ``how='left'`` a term without any match keeps one row with
-    genre_ord and keyword null; ``'inner'`` drops it and ``'left_anti'``
-    keeps only such terms.  A small lexicon is broadcast and tested against
-    each term; a large one is matched through substrings (see
-    :func:`_substring_matches`), which gives the same pairs.
+    ``lexicon`` has genre_ord, genre and keyword (not empty); its other columns are
+    kept.  A term is looked up by its pieces of 1 to PREFIX characters at every
+    place.  A keyword of PREFIX or more characters answers to its first ones, a
+    shorter one to all of its characters, and it counts where it first occurs in the term.
     """
-    if lexicon.small:
-        return term_rows.join(lexicon.table, F.col("term").contains(F.col("keyword")), how)
-    return term_rows.join(_substring_matches(term_rows, lexicon.table), "term", how)
+    slot, term = F.col("_slot"), F.col("term")
+    start, size = F.floor(slot / PREFIX).cast("int") + 1, slot % PREFIX + 1
+    last = F.coalesce(F.char_length(term), F.lit(0)) * PREFIX - 1
+    pieces = term_rows.withColumn("_slot", F.explode(F.sequence(F.lit(-1), last))).withColumn("_start", start)
+    pieces = pieces.where((slot < 0) | (F.col("_start") + size - 1 <= F.char_length(term)))
+    pieces = pieces.withColumn("_piece", F.when(slot >= 0, F.substring(term, F.col("_start"), size)))
+    keyed = lexicon.withColumn("_prefix", F.substring("keyword", 1, PREFIX))
+    first_place = F.instr(term, F.col("keyword")) == F.col("_start")
+    found = pieces.join(keyed, (F.col("_piece") == F.col("_prefix")) & first_place, "left")
+    return found.where((slot < 0) | F.col("keyword").isNotNull()).drop("_slot", "_start", "_piece", "_prefix")
+
+
+def term_matches(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The keywords that each of the distinct ``terms`` contains: term and the lexicon's columns."""
+    return with_keywords(terms.select("term"), lexicon).where(F.col("keyword").isNotNull())
 
 
-def _substring_matches(term_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(term, genre_ord, genre, keyword) for every distinct term and keyword it contains.
+def match_keywords(term_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Pair each term row with every keyword it contains; one without any keeps a row with nulls.
 
-    Each distinct term is cut into its substrings of the lengths that
-    keywords have, and those are equi-joined with the keywords, so the work
-    grows with the terms and the lexicon instead of their product.
+    Each distinct term is matched once, and the rows are joined with the matches.
     """
-    lengths = lexicon.select(F.length("keyword").alias("klen")).distinct()
-    terms = term_rows.select("term").where(F.length("term") > 0).distinct()
-    starts = terms.select("term", F.explode(F.sequence(F.lit(1), F.length("term"))).alias("start"))
-    pieces = starts.join(lengths, F.col("start") + F.col("klen") - 1 <= F.length("term")).select(
-        "term", F.expr("substring(term, start, klen)").alias("piece")
-    )
-    return (
-        pieces.join(lexicon, F.col("piece") == F.col("keyword"))
-        .select("term", *lexicon.columns)
-        .distinct()
-    )
+    distinct = term_rows.select("term").where(F.col("term").isNotNull()).distinct()
+    return term_rows.join(term_matches(distinct, lexicon), "term", "left")
 
 
 def usable_terms(songs: DataFrame, terms: str = "terms", freqs: str = "freqs") -> DataFrame:
@@ -145,37 +128,33 @@ def _walk(scores: Column) -> Column:
     return F.aggregate(indexed, start, step)
 
 
-def gather_hits(matched: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """One row per song: song_key, keys and carried columns, and the list of keyword hits."""
-    hit = F.when(
-        F.col("genre_ord").isNotNull(),
-        F.struct(F.col("pos"), F.col("genre_ord"), F.col("freq")),
-    )
-    return matched.groupBy("song_key").agg(
-        *[F.first(c).alias(c) for c in (*keys, *carry)],
-        F.collect_list(hit).alias("hits"),
-    )
-
-
 def song_hits(
     songs: DataFrame,
-    lexicon: Lexicon,
+    lexicon: DataFrame,
     keys: Sequence[str],
     carry: Sequence[str] = (),
     terms: str = "terms",
     freqs: str = "freqs",
+    tags: Sequence[str] = (),
 ) -> DataFrame:
-    """Per classifiable song: keys, carried columns and its keyword hits (pos, genre_ord, freq)."""
+    """Per classifiable song: keys, carried columns and its keyword hits (pos, genre_ord, freq, tags).
+
+    ``tags`` are further columns of the lexicon that go into each hit.
+    """
     keyed = usable_terms(songs, terms, freqs).select(
         F.monotonically_increasing_id().alias("song_key"), *keys, *carry, terms, freqs
     )
-    exploded = explode_terms(keyed, ["song_key", *keys, *carry], terms, freqs)
-    return gather_hits(match_keywords(exploded, lexicon), keys, carry)
+    matched = with_keywords(explode_terms(keyed, ["song_key", *keys, *carry], terms, freqs), lexicon)
+    hit = F.when(F.col("genre_ord").isNotNull(), F.struct("pos", "genre_ord", "freq", *tags))
+    return matched.groupBy("song_key").agg(
+        *[F.first(c).alias(c) for c in (*keys, *carry)],
+        F.collect_list(hit).alias("hits"),
+    )
 
 
 def classify(
     songs: DataFrame,
-    lexicon: Lexicon,
+    lexicon: DataFrame,
     keys: Sequence[str],
     carry: Sequence[str] = (),
     terms: str = "terms",
@@ -198,7 +177,7 @@ def classify(
 
 def genre_scores(
     songs: DataFrame,
-    lexicon: Lexicon,
+    lexicon: DataFrame,
     keys: Sequence[str],
     terms: str = "terms",
     freqs: str = "freqs",
@@ -223,38 +202,35 @@ def songs_in_genre(classified: DataFrame, genre: str) -> DataFrame:
     return classified.where(F.col("primary_genre") == F.lit(genre))
 
 
-def keyword_hits(songs: DataFrame, lexicon: Lexicon, terms: str = "terms", freqs: str = "freqs") -> DataFrame:
+def keyword_hits(songs: DataFrame, lexicon: DataFrame, terms: str = "terms", freqs: str = "freqs") -> DataFrame:
     """Use of each lexicon keyword: genre, keyword, n_terms, n_songs, weight.
 
     n_terms counts matching term occurrences, n_songs the songs with at least
     one, and weight sums their frequencies as a double (NaN if any is NaN).
     """
-    keyed = usable_terms(songs, terms, freqs).select(
-        F.monotonically_increasing_id().alias("song_key"), terms, freqs
-    )
-    exploded = explode_terms(keyed, ["song_key"], terms, freqs).where(F.col("term").isNotNull())
-    matched = match_keywords(exploded, lexicon, "inner")
-    per_song = matched.groupBy("genre_ord", "genre", "keyword", "song_key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("freq").cast("double")).alias("w")
+    songs = usable_terms(songs, terms, freqs).withColumn("song_terms", F.col(terms))
+    exploded = explode_terms(songs, ["song_terms"], terms, freqs)
+    matched = with_keywords(exploded, lexicon).where(F.col("keyword").isNotNull())
+    in_earlier_term = F.exists(F.slice("song_terms", F.lit(1), F.col("pos")), lambda t: t.contains(F.col("keyword")))
+    return (
+        matched.groupBy("genre", "keyword")
+        .agg(
+            F.count(F.lit(1)).alias("n_terms"),
+            F.count_if(~in_earlier_term).alias("n_songs"),
+            F.sum(F.col("freq").cast("double")).alias("weight"),
+        )
     )
-    return per_song.groupBy("genre_ord", "genre", "keyword").agg(
-        F.sum("n").alias("n_terms"),
-        F.count(F.lit(1)).alias("n_songs"),
-        F.sum("w").alias("weight"),
-    ).select("genre", "keyword", "n_terms", "n_songs", "weight")
 
 
-def unmatched_terms(songs: DataFrame, lexicon: Lexicon, terms: str = "terms") -> DataFrame:
+def unmatched_terms(songs: DataFrame, lexicon: DataFrame, terms: str = "terms") -> DataFrame:
     """Terms that contain no lexicon keyword: term, n_songs, n_occurrences."""
-    exploded = songs.select(
-        F.monotonically_increasing_id().alias("song_key"),
-        F.explode(F.coalesce(F.col(terms), F.array().cast("array<string>"))).alias("term"),
-    )
-    unmatched = match_keywords(exploded, lexicon, "left_anti")
-    per_song = unmatched.groupBy("term", "song_key").agg(F.count(F.lit(1)).alias("n"))
-    return per_song.groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_songs"), F.sum("n").alias("n_occurrences")
+    listed = songs.select(F.coalesce(F.col(terms), F.array().cast("array<string>")).alias("song_terms"))
+    exploded = listed.select("song_terms", F.posexplode("song_terms").alias("pos", "term")).where(F.col("term").isNotNull())
+    first_in_song = F.array_position("song_terms", F.col("term")) == F.col("pos") + 1
+    counted = exploded.groupBy("term").agg(
+        F.count_if(first_in_song).alias("n_songs"), F.count(F.lit(1)).alias("n_occurrences")
     )
+    return counted.join(term_matches(counted, lexicon), "term", "left_anti")
 
 
 def compare_lexicons(
@@ -274,16 +250,7 @@ def compare_lexicons(
     both = first.select("genre_ord", "genre", "keyword", F.lit(0).alias("lexicon_id")).unionByName(
         second.select("genre_ord", "genre", "keyword", F.lit(1).alias("lexicon_id"))
     )
-    keyed = usable_terms(songs, terms, freqs).select(
-        F.monotonically_increasing_id().alias("song_key"), *keys, terms, freqs
-    )
-    exploded = explode_terms(keyed, ["song_key", *keys], terms, freqs)
-    matched = match_keywords(exploded, checked_lexicon(both))
-    hit = F.when(
-        F.col("genre_ord").isNotNull(),
-        F.struct(F.col("pos"), F.col("genre_ord"), F.col("freq"), F.col("lexicon_id")),
-    )
-    hits = matched.groupBy("song_key").agg(*[F.first(c).alias(c) for c in keys], F.collect_list(hit).alias("hits"))
+    hits = song_hits(songs, both, keys, (), terms, freqs, tags=("lexicon_id",))
 
     def labels(lexicon_id: int) -> tuple[Column, Column]:
         own = F.filter("hits", lambda h: h["lexicon_id"] == lexicon_id)

@@ -33,7 +33,7 @@ def _tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _default_lexicon(spark: SparkSession) -> DataFrame:
-    return genres.checked_lexicon(lx.default_lexicon(spark), known_small=True)
+    return lx.default_lexicon(spark)
 
 
 # Raw song lines: checking, cutting and typing.
@@ -169,7 +169,7 @@ def artist_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _hand_kept_lexicon(spark: SparkSession, folder: str) -> DataFrame:
-    return genres.checked_lexicon(lx.accepted_lexicon(read_table(spark, folder, "genre_terms")))
+    return lx.accepted_lexicon(read_table(spark, folder, "genre_terms"))
 
 
 def lexicon_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,7 +165,7 @@ def genre_crossover_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lexicon = genres.checked_lexicon(lx.default_lexicon(session), known_small=True)
+        lexicon = lx.default_lexicon(session)
         pairs = crossover.genre_pair_counts(classify_lines(batch, lexicon))
         if batch_id > 0:
             previous = session.read.parquet(f"{out}/pair_counts/batch_id={batch_id - 1}")
@@ -196,7 +196,7 @@ def genre_labels_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         with temporary_tables(session):
-            lexicon = genres.checked_lexicon(lx.default_lexicon(session), known_small=True)
+            lexicon = lx.default_lexicon(session)
             labels = classify_lines(number_lines(_positioned(batch)), lexicon, keys=("file_path", "line_no"))
             labels.write.mode("overwrite").parquet(f"{out}/labels/batch_id={batch_id}")
 

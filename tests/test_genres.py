@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def songs(spark):
 
 @pytest.fixture()
 def lexicon(spark):
-    return genres.checked_lexicon(lx.default_lexicon(spark), known_small=True)
+    return lx.default_lexicon(spark)
 
 
 def test_default_lexicon_has_164_entries(spark):
@@ -132,22 +134,20 @@ def test_lexicon_check_reasons(spark):
 
 def test_lexicon_keyword_under_two_genres_scores_both(spark):
     entries = spark.createDataFrame([("WORLD", "zouk"), ("LATIN", "zouk"), ("LATIN", "zouk")], "genre string, keyword string")
-    lexicon = genres.checked_lexicon(lx.accepted_lexicon(entries))
+    lexicon = lx.accepted_lexicon(entries)
     songs = spark.createDataFrame([(1, ["zouk music"], [1.0])], "case long, terms array<string>, freqs array<float>")
     scores = {r.genre: r.score for r in genres.genre_scores(songs, lexicon, ["case"]).collect()}
     assert scores == {"WORLD": 1.0, "LATIN": 1.0}
 
 
-def test_substring_join_matches_like_the_broadcast_test(spark, songs, data_root):
-    table = lx.default_lexicon(spark)
-    broadcast = genres.checked_lexicon(table, known_small=True)
-    substrings = genres.Lexicon(table, small=False)
-    rows = lambda df: sorted(tuple(r) for r in df.collect())
-    assert rows(genres.classify(songs, substrings, ["case"])) == rows(genres.classify(songs, broadcast, ["case"]))
-    tracks = spark.read.parquet(f"{data_root}/sf0.01/tracks.parquet")
-    terms = genres.explode_terms(tracks.withColumnRenamed("artist_terms", "terms").withColumnRenamed("artist_terms_freq", "freqs"), ["track_id"])
-    cols = ["track_id", "pos", "term", "freq", "genre_ord", "keyword"]
-    assert rows(genres.match_keywords(terms, substrings).select(cols)) == rows(genres.match_keywords(terms, broadcast).select(cols))
-    with_terms = terms.where(F.col("term").isNotNull()).select(F.array("term").alias("terms"))
-    unmatched = lambda lexicon: rows(genres.unmatched_terms(with_terms, lexicon))
-    assert unmatched(substrings) == unmatched(broadcast)
+def test_a_large_lexicon_matches_like_a_plain_substring_test(spark):
+    # 50,000 made-up keywords of one to six characters from a small alphabet, so that many occur in each term.
+    rng = random.Random(5)
+    text = lambda longest: "".join(rng.choice("abcdefghijklmnop é") for _ in range(rng.randint(1, longest)))
+    keywords = sorted({word for word in (text(6) for _ in range(60_000)) if word.strip()})[:50_000]
+    terms = ["", "aaaa", "ab ab ab", *(text(20) for _ in range(40))]
+    lexicon = spark.createDataFrame([(i % 15, "G", word) for i, word in enumerate(keywords)], "genre_ord int, genre string, keyword string")
+    rows = spark.createDataFrame(list(enumerate([*terms, None])), "case int, term string")
+    got = sorted((r.case, r.keyword or "") for r in genres.match_keywords(rows, lexicon).collect())
+    expected = [(i, word) for i, term in enumerate(terms) for word in [k for k in keywords if k in term] or [""]]
+    assert got == sorted([*expected, (len(terms), "")])

@@ -29,7 +29,7 @@ def _plan(df) -> str:
 
 
 def _lexicon(spark):
-    return genres.checked_lexicon(lx.default_lexicon(spark), known_small=True)
+    return lx.default_lexicon(spark)
 
 
 def test_duplicating_the_input_doubles_every_count(spark, folder):
