@@ -268,3 +268,30 @@ def compare_lexicons(
     return compared.where(
         (F.col("primary_first") != F.col("primary_second")) | (F.col("secondary_first") != F.col("secondary_second"))
     )
+
+
+def genre_gap_fill(tracks: DataFrame, lexicon: DataFrame, terms: str = "terms", freqs: str = "freqs") -> DataFrame:
+    """Suggest a genre for each song without one, from the songs of its similar artists.
+
+    Every song with a genre by one of the song's distinct similar artists is a vote.
+    Returns track_id, suggested_genre (most votes, the earliest genre on ties, OTHER
+    without votes), n_votes and n_all_votes, a row per song whose primary genre is OTHER.
+    """
+    songs = tracks.withColumn("song", F.monotonically_increasing_id())
+    labelled = classify(songs, lexicon, ["song", "track_id"], ["similar_artists"], terms, freqs)
+    artists = classify(tracks, lexicon, ["artist_id"], (), terms, freqs).where(F.col("primary_genre") != "OTHER")
+    scored = GENRES[:N_SCORED]
+    votes = artists.groupBy("artist_id").agg(*[F.count_if(F.col("primary_genre") == g).alias(g) for g in scored])
+    similar = F.explode_outer(F.array_distinct("similar_artists")).alias("artist_id")
+    asked = labelled.where(F.col("primary_genre") == "OTHER").select("song", "track_id", similar)
+    counted = asked.join(votes, "artist_id", "left").groupBy("song", "track_id").agg(
+        F.array(*[F.coalesce(F.sum(g), F.lit(0)) for g in scored]).alias("votes")
+    )
+    most = F.array_max("votes")
+    winner = F.when(most > 0, genre_name(F.array_position("votes", most).cast("int") - 1)).otherwise("OTHER")
+    return counted.select(
+        "track_id",
+        winner.alias("suggested_genre"),
+        most.alias("n_votes"),
+        F.aggregate("votes", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_all_votes"),
+    )

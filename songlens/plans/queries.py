@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlens import lexicon as lx
-from songlens.operators import audio, crossover, genres, quality
+from songlens.operators import audio, comparison, crossover, deliveries, genres, quality
 from songlens.plans.songs import LINE_KEYS, line_numbers, line_terms, track_terms
 from songlens.sources import records
 from songlens.sources.tables import read_table
@@ -380,3 +380,25 @@ def mode_share_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 def resend_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each resent file that differ from the file it replaces, with both line numbers."""
     return quality.resend_gaps(read_table(spark, folder, "deliveries"), read_table(spark, folder, "delivery_lines"))
+
+
+def current_corpus_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The song corpus in force, one line per track, also written to ``out`` as song files."""
+    return deliveries.current_corpus_job(
+        read_table(spark, folder, "deliveries"), read_table(spark, folder, "delivery_lines"), out
+    )
+
+
+def mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Means, spread and largest gap between minor and major tracks in loudness and tempo."""
+    return comparison.mode_comparison(_tracks(spark, folder))
+
+
+def loudness_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Decibels per year by which tracks got louder, overall and per primary genre."""
+    return comparison.loudness_growth(_track_labels(spark, folder, carry=("year", "loudness")))
+
+
+def genre_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested genre for each track without one, from the tracks of similar artists."""
+    return genres.genre_gap_fill(track_terms(_tracks(spark, folder)), _default_lexicon(spark))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from songdata import lines_table, song_line
 
+from songlens import lexicon as lx
+from songlens.operators import comparison, deliveries, genres
 from songlens.plans import queries
 from songlens.schema import FIELD_NAMES, typed_song_schema
+from songlens.sources import scan_lines
 
 
 def _line(track, artist, terms, freqs, year, loudness):
@@ -112,3 +117,57 @@ def test_unmatched_terms(spark, folder):
 def test_lexicon_changes(spark, folder):
     rows = _rows(queries.lexicon_changes(spark, folder), "track_id", "primary_default", "primary_hand_kept")
     assert rows == {("T1", "ROCK", "JAZZ"), ("T2", "JAZZ", "OTHER"), ("T3", "ROCK", "JAZZ"), ("T4", "WORLD", "FOLK"), ("T5", "OTHER", "FOLK")}
+
+
+def test_mode_comparison(spark, folder):
+    rows = {r.measure: tuple(r)[1:] for r in queries.mode_comparison(spark, folder).collect()}
+    n_minor, n_major, mean_minor, mean_major, sd_minor, sd_major, gap = rows["loudness"]
+    assert (n_minor, n_major, mean_minor, sd_minor) == (1, 3, -10.0, None)
+    # Major: -12, -5 and -2. At -10, all minor songs and a third of the major ones are reached.
+    assert (mean_major, sd_major, gap) == pytest.approx((-19 / 3, (79 / 3) ** 0.5, 2 / 3))
+    assert rows["tempo"][:2] == (1, 2) and rows["tempo"][-1] == 1.0
+
+
+def test_mode_comparison_without_songs(spark, folder):
+    none = spark.read.parquet(f"{folder}/tracks.parquet").where("false")
+    rows = {tuple(r) for r in comparison.mode_comparison(none).collect()}
+    assert rows == {(m, 0, 0, None, None, None, None, None) for m in ("loudness", "tempo")}
+
+
+def test_loudness_growth(spark, folder):
+    rows = {r.genre: tuple(r)[1:] for r in queries.loudness_growth(spark, folder).collect()}
+    # Jazz: -10 and -12 in 1999, -2 in 2001. All: also -4 in 2001.
+    assert rows["JAZZ"] == pytest.approx((3, 2, 4.5, 54 / 56))
+    assert rows["ALL"] == pytest.approx((4, 2, 4.0, 64 / 68))
+    assert rows["FOLK"] == (1, 1, None, None) and len(rows) == 3
+
+
+def test_genre_gap_fill(spark):
+    rows = [
+        ("S1", "A", ["jazz"], ["B"]), ("S2", "A", ["folk"], None), ("S3", "B", ["folk"], None), ("S4", "B", ["noise"], ["C"]),
+        ("S5", "C", ["noise"], ["A", "A", None]), ("S6", "C", [], ["A", "B"]), ("S7", "D", None, None),
+    ]
+    songs = [(*row, [1.0]) for row in rows]
+    tracks = spark.createDataFrame(songs, "track_id string, artist_id string, terms array<string>, similar_artists array<string>, freqs array<float>")
+    got = {tuple(r) for r in genres.genre_gap_fill(tracks, lx.default_lexicon(spark)).collect()}
+    assert got == {("S4", "OTHER", 0, 0), ("S5", "JAZZ", 1, 2), ("S6", "FOLK", 2, 3), ("S7", "OTHER", 0, 0)}
+
+
+def test_current_corpus(spark, scratch):
+    day = lambda n: dt.datetime(2026, 1, n)
+    register = spark.createDataFrame(
+        [(1, day(1), None), (2, day(5), 1), (3, day(3), None), (4, day(3), 99)],
+        "delivery_id long, landed_at timestamp, replaces_id long",
+    )
+    a, b, c, nameless = song_line(track_id="A"), song_line(track_id="B"), song_line(track_id="C"), song_line()
+    delivered = [(1, 1, a), (2, 1, a), (2, 2, b), (2, 3, b), (3, 1, a), (3, 2, c), (4, 1, c), (4, 2, ""), (4, 3, "C"), (4, 4, nameless), (5, 1, a)]
+    lines = spark.createDataFrame(delivered, "delivery_id long, line_no long, line string")
+    for _ in range(2):
+        kept = deliveries.current_corpus_job(register, lines, scratch)
+    assert _rows(kept, "track_id", "delivery_id", "line_no", "n_lines") == {("A", 2, 1, 2), ("B", 2, 3, 2), ("C", 4, 1, 2)}
+    left_out = _rows(spark.read.parquet(f"{scratch}/left_out"), "delivery_id", "line_no", "reason")
+    assert left_out == {
+        (1, 1, "replaced"), (2, 2, "older"), (3, 1, "older"), (3, 2, "older"), (4, 2, "empty"), (4, 3, "too_few_fields"),
+        (4, 4, "no_track_id"), (5, 1, "unlisted"),
+    }
+    assert sorted(r.line for r in scan_lines(spark, f"{scratch}/files").collect()) == sorted([a, b, c])
