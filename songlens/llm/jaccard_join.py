@@ -4,10 +4,14 @@ Texts with the same set of n-grams collapse into one representative first.  The
 representatives are then joined along chosen paths (Christiani and Pagh): every set is
 split by a few sampled tokens into nodes, sets that share a token meet in a
 node, and large nodes are split again.  Small nodes are compared by brute force
-on min-hash sketches; nodes that stay large because all their sets are
-alike are compared with a few central members instead of all pairs.  The runs,
-each with other tokens, are repeated until the target recall.  Every link found is
-checked on the n-gram sets themselves, and connected documents form a class.
+on min-hash sketches; in nodes that stay large because all their sets are
+alike, a tree of links connects the sets with similar sketches.  The runs,
+each with other tokens, are repeated until the target recall.
+
+Texts connected so far form a group, and each text is in one group only.  Within
+a group all pairs are compared on the n-gram sets themselves, block against block
+in large groups.  Tasks return a count of links for each text and one link
+that ties it to its class, so the pairs of a large group never become rows.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ COORDINATES = 64
 SMALL_NODE = 48
 MAX_NODE = 200_000
 PART_ROWS = 50_000
+WHOLE_GROUP = 256
+MAX_BLOCK = 4096
+PART_GRAMS = 2_000_000
+PAIRS_AT_ONCE = 1 << 17
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -107,8 +115,8 @@ def _split(sets: DataFrame, picks: int, root: bool) -> DataFrame:
 class _Matcher:
     """Links within nodes, from the sketches of their members."""
 
-    def __init__(self, sketch: np.ndarray, least: float) -> None:
-        self.sketch, self.least, self.links = sketch, math.ceil(least * COORDINATES), []
+    def __init__(self, sketch: np.ndarray, least: int) -> None:
+        self.sketch, self.least, self.links = sketch, least, []
 
     def pairs(self, left: np.ndarray, right: np.ndarray) -> None:
         alike = (self.sketch[left] == self.sketch[right]).sum(1) >= self.least
@@ -119,7 +127,7 @@ class _Matcher:
             a, b = np.triu_indices(len(members), 1)
             self.pairs(members[a], members[b])
         elif depth == 4:
-            self.around_centres(members)
+            self.trees(members)
         else:
             rng = np.random.default_rng(len(members) + depth)
             for place in rng.choice(COORDINATES, 2, replace=False):
@@ -129,21 +137,47 @@ class _Matcher:
                     if len(child) > 1:
                         self.node(child, 4 if len(child) > 0.5 * len(members) else depth + 1)
 
-    def around_centres(self, members: np.ndarray) -> None:
-        """Compare all members with a central one; then again with one of those not linked yet, until none is left."""
-        left = members
-        while len(left):
-            sample = left[:: max(1, len(left) // 16)][:16]
-            near = sum((self.sketch[left] == self.sketch[s]).sum(1) for s in sample)
-            centre = left[np.argmax(near)]
-            alike = (self.sketch[members] == self.sketch[centre]).sum(1) >= self.least
-            linked = members[alike & (members != centre)]
-            self.links.append(np.stack([np.full(len(linked), centre), linked]))
-            left = left[((self.sketch[left] == self.sketch[centre]).sum(1) < self.least) & (left != centre)]
+    def trees(self, members: np.ndarray) -> None:
+        """Connect members with similar sketches by trees: each member found looks for similar ones among the rest."""
+        rest = members
+        while len(rest) > 1:
+            found, rest = rest[:1], rest[1:]
+            while len(found) and len(rest):
+                n = max(1, PAIRS_AT_ONCE // len(rest))
+                some, found = found[:n], found[n:]
+                alike = (self.sketch[some][:, None] == self.sketch[rest]).sum(2) >= self.least
+                new = alike.any(0)
+                self.links.append(np.stack([some[alike.argmax(0)[new]], rest[new]]))
+                found, rest = np.concatenate([found, rest[new]]), rest[~new]
+
+
+def ties(links: np.ndarray) -> np.ndarray:
+    """One link (smallest id, id) for every other id that ``links`` (two rows of ids) connect to it."""
+    ids, ends = np.unique(links, return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    label = np.arange(len(ids))
+    while True:
+        lower, least = label.copy(), np.minimum(label[a], label[b])
+        for place in (a, b, label[a], label[b]):
+            np.minimum.at(lower, place, least)
+        lower = lower[lower]
+        if (lower == label).all():
+            return np.stack([ids[label], ids])[:, label != np.arange(len(ids))]
+        label = lower
+
+
+def least_matches(threshold: float, recall: float) -> int:
+    """The most equal places to ask of two sketches without losing more than 1 - ``recall`` of pairs at the threshold."""
+    missed = 0.0
+    for n in range(COORDINATES + 1):
+        missed += math.comb(COORDINATES, n) * threshold**n * (1 - threshold) ** (COORDINATES - n)
+        if missed > 1 - recall:
+            return n
+    return COORDINATES
 
 
 def candidate_links(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Pairs (a < b) of set ids whose sketches are alike; ``sets`` has set_id and sketch and is stored."""
+    """Pairs (a < b) of set ids that connect all sets with similar sketches, directly or through others; ``sets`` has set_id and sketch and is stored."""
     # A pair at the threshold shares a given token with that probability, and meets unless it misses all picks;
     # half of the meetings are counted as lost to later splits.
     picks = min(COORDINATES, math.ceil(math.log(1 - recall) / math.log(1 - threshold / 2)))
@@ -167,7 +201,7 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float) -> DataFra
     for more in ready[1:]:
         members = members.unionByName(more)
     n_parts = max(1, math.ceil(members.count() / PART_ROWS))
-    least = threshold - 3 * math.sqrt(threshold * (1 - threshold) / COORDINATES)
+    least = least_matches(threshold, recall)
 
     def link(part: pa.Table) -> pa.Table:
         part = part.combine_chunks().sort_by([("node", "ascending"), ("set_id", "ascending")])
@@ -178,8 +212,7 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float) -> DataFra
         matcher.pairs(first[size == 2], first[size == 2] + 1)
         for start, n in zip(first[size > 2].tolist(), size[size > 2].tolist(), strict=True):
             matcher.node(np.arange(start, start + n))
-        links = np.sort(ids[np.concatenate(matcher.links, axis=1)], axis=0)
-        links = np.unique(links[:, links[0] != links[1]], axis=1)
+        links = ties(ids[np.concatenate(matcher.links, axis=1)])
         return pa.table({"a": links[0], "b": links[1]})
 
     with_sketch = members.join(sets, "set_id").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(n_parts)))
@@ -218,6 +251,101 @@ def connected(links: DataFrame) -> DataFrame:
             return labels.toDF("id", "class_id")
 
 
+def _common(keys: np.ndarray, size: np.ndarray, n_left: int, first_right: int) -> np.ndarray:
+    """How many n-grams each of the first ``n_left`` sets shares with each set from ``first_right`` on."""
+    common = np.zeros((n_left, len(size) - first_right), np.float32)
+    row = np.repeat(np.arange(len(size)), size)
+    order = np.argsort(keys, kind="stable")
+    keys, row = keys[order], row[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    column = np.cumsum(new) - 1
+    shared = np.bincount(column)[column] > 1
+    row, column = row[shared], (np.cumsum(new[shared]) - 1)
+    width = max(64, (1 << 22) // len(size))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        has = np.zeros((len(size), min(width, int(column[-1]) + 1 - start)), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        common += has[:n_left] @ has[first_right:].T
+    return common
+
+
+def _compare(keys: np.ndarray, size: np.ndarray, n_left: int, first_right: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """(links, label) of each set: how many it has across the two sides, and the first set connected to it.
+
+    With ``first_right`` 0, both sides are the whole and each pair counts once.
+    """
+    common = _common(keys, size, n_left, first_right)
+    alike = np.empty(common.shape, bool)
+    for start in range(0, n_left, 256):
+        part = common[start : start + 256].astype(float)
+        alike[start : start + 256] = part >= threshold * (size[start : min(start + 256, n_left), None] + size[first_right:] - part)
+    links = np.zeros(len(size), np.int64)
+    if first_right == 0:
+        np.fill_diagonal(alike, False)
+        links += alike.sum(1)
+    else:
+        links[:n_left], links[first_right:] = alike.sum(1), alike.sum(0)
+    label, open_ = np.arange(len(size)), links > 0
+    for first in np.flatnonzero(open_):
+        if not open_[first]:
+            continue
+        found = np.array([first])
+        open_[first] = False
+        while len(found):
+            label[found] = first
+            near = np.zeros(len(size), bool)
+            near[first_right:] |= alike[found[found < n_left]].any(0)
+            if first_right:
+                near[:n_left] |= alike[:, found[found >= first_right] - first_right].any(1)
+            found = np.flatnonzero(near & open_)
+            open_[found] = False
+    return links, label
+
+
+def links_in_groups(grams: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Compare all texts of a group by their n-gram sets.
+
+    ``grams`` has set_id and grams, ``groups`` id and class_id.  Returns rows (a, b, n): text a has
+    n links in one pair of blocks and is connected to b there.  The rows of a text add up to all its links.
+    """
+    sizes = groups.groupBy("class_id").agg(F.count(F.lit(1)).alias("n"))
+    blocks = F.when(F.col("n") <= WHOLE_GROUP, 1).otherwise(
+        F.greatest(F.least(F.lit(32), F.ceil(F.col("n") / 64)), F.ceil(F.col("n") / MAX_BLOCK))
+    )
+    placed = groups.join(sizes, "class_id").select(
+        F.col("id").alias("set_id"), "class_id", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block")
+    )
+    placed = store(grams.join(placed, "set_id"))
+    n_grams = placed.agg(F.sum(F.size("grams") * F.col("blocks"))).first()[0] or 0
+    n_parts = max(1, math.ceil(n_grams / PART_GRAMS))
+    cell = F.xxhash64("class_id", F.least("block", "other"), F.greatest("block", "other"))
+    cells = (
+        placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+        .select("set_id", "grams", cell.alias("cell"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
+        .withColumn("part", F.pmod("cell", F.lit(n_parts)))
+    )
+
+    def compare(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("cell", "ascending"), ("side", "ascending"), ("set_id", "ascending")]).combine_chunks()
+        ids, cell, side = (part[c].to_numpy() for c in ("set_id", "cell", "side"))
+        sets = part["grams"].combine_chunks()
+        keys, cuts = sets.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
+        first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+        rows = [np.zeros((3, 0), np.int64)]
+        for start, end in zip(first.tolist(), [*first[1:].tolist(), len(cell)], strict=True):
+            n_left = end - start if side[start] == 0 else int((side[start:end] < 0).sum())
+            first_right = 0 if side[start] == 0 else n_left
+            if end - start > 1 and 0 < n_left and first_right < end - start:
+                size = np.diff(cuts[start : end + 1])
+                links, label = _compare(keys[cuts[start] : cuts[end]], size, n_left, first_right, threshold)
+                own = ids[start:end]
+                rows.append(np.stack([own, own[label], links])[:, links > 0])
+        return pa.table(dict(zip("abn", np.concatenate(rows, axis=1), strict=True)))
+
+    return cells.groupBy("part").applyInArrow(compare, "a bigint, b bigint, n bigint")
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = THRESHOLD, size: int = SHINGLE, recall: float = 0.999
 ) -> DataFrame:
@@ -225,8 +353,7 @@ def near_duplicate_classes(
 
     ``docs`` has a whole-number doc_id and text; other columns are ignored.
     Returns doc_id, class_id (the smallest doc_id of the class), n_copies (documents
-    with the same n-grams, itself included) and n_links (other texts its text was linked to;
-    in large groups of similar texts, links lead to central members only).
+    with the same n-grams, itself included) and n_links (how many other texts are similar to its text).
 
     A document that resembles no other is a class of its own, as is every text
     without words.  Repeated rows count as copies.
@@ -240,16 +367,10 @@ def near_duplicate_classes(
     )
     links = store(candidate_links(sets.where("set_id is not null").select("set_id", "sketch"), threshold, recall))
     linked = mark_likely(docs, "doc_id", links.select(F.explode(F.array("a", "b")).alias("doc_id"))).where("likely")
-    grams = store(shingle_sets(linked.select("doc_id", "text"), size).dropDuplicates(["set_id"]))
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    links = store(
-        links.join(grams.toDF("a", "grams_a"), "a")
-        .join(grams.toDF("b", "grams_b"), "b")
-        .where(common >= threshold * (F.size("grams_a") + F.size("grams_b") - common))
-        .select("a", "b")
-    )
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = connected(links).join(degree, "id").withColumnRenamed("id", "set_id")
+    grams = shingle_sets(linked.select("doc_id", "text"), size).dropDuplicates(["set_id"])
+    links = store(links_in_groups(grams, connected(links), threshold))
+    degree = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
+    classes = connected(links.where("a != b")).join(degree, "id").withColumnRenamed("id", "set_id")
     known = sets.drop("sketch").join(classes, "set_id", "left")
     return described.join(known, ["high", "low"], "left").select(
         "doc_id",

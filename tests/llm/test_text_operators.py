@@ -127,6 +127,15 @@ def test_near_duplicate_classes(spark, docs, no_docs, monkeypatch):
     assert jaccard_join.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_near_copies_are_found_among_many_half_alike_texts(spark):
+    base, rows = text(78, 204).split(), []
+    for i in range(400):  # pages on one template, below the threshold to each other, each with one near copy
+        page = [*base[:180], *text(1000 + i, 24).split()]
+        rows += [(2 * i, " ".join(page), "a", "x"), (2 * i + 1, " ".join([*page[:-1], "end"]), "a", "x")]
+    got = jaccard_join.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (i - i % 2, 1) for i in range(800)}
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (55, 60)], "a long, b long")
     got = {r.id: r.class_id for r in jaccard_join.connected(links).collect()}
