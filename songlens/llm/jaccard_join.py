@@ -191,12 +191,13 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float) -> DataFra
             break
         if depth < 7:
             nodes = _split(large.join(sets, "set_id"), 2, root=False)
-        else:  # near-identical sets: cut the node into blocks that share one member
-            block = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / MAX_NODE))
-            shared = large.groupBy("node").agg(F.min("set_id").alias("set_id"), F.first("n").alias("n"))
-            every = F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / MAX_NODE) - 1))
-            blocks = large.select("node", "set_id", block.alias("block")).union(shared.select("node", "set_id", every))
-            ready.append(blocks.distinct().select(F.xxhash64("node", "block").alias("node"), "set_id"))
+        else:  # near-identical sets: cut the node into blocks and let every two blocks meet
+            n_blocks = F.ceil(F.col("n") * 2 / MAX_NODE)
+            block = F.pmod(F.xxhash64("set_id"), n_blocks)
+            other = F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks - 1))
+            blocks = large.select("node", "set_id", block.alias("block"), other.alias("other")).where("block != other")
+            pair = F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other"))
+            ready.append(blocks.select(pair.alias("node"), "set_id"))
     members = ready[0]
     for more in ready[1:]:
         members = members.unionByName(more)

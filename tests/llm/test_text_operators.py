@@ -136,6 +136,21 @@ def test_near_copies_are_found_among_many_half_alike_texts(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (i - i % 2, 1) for i in range(800)}
 
 
+def test_every_link_of_a_large_group_counts(spark, monkeypatch):
+    rng, base, rows = np.random.default_rng(4), text(79, 200).split(), []
+    for i in range(300):
+        own = list(base)
+        for place in rng.choice(200, 1 + i % 3, replace=False):
+            own[place] = f"own{i}"
+        rows.append((i, " ".join(own), "a", "x"))
+    sets = [set(zip(*(words(t)[k:] for k in range(5)), strict=False)) for _, t, *_ in rows]
+    expected = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    assert len(set(expected.values())) > 10
+    monkeypatch.setattr(jaccard_join, "MAX_NODE", 100)  # nodes are split between tasks
+    got = jaccard_join.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.n_links for r in got} == expected
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (55, 60)], "a long, b long")
     got = {r.id: r.class_id for r in jaccard_join.connected(links).collect()}
