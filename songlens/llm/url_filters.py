@@ -47,14 +47,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def path_templates(
-    pages: DataFrame, depth: int = 4, min_pages: int = 20, min_share: float = 0.01, z: float = 2.0
-) -> DataFrame:
+def path_templates(pages: DataFrame, depth: int = 4, min_pages: int = 20, z: float = 2.0) -> DataFrame:
     """Add ``template`` to pages with host, path and good (1, 0 or null for unlabelled).
 
-    A segment keeps its branch if at least ``min_pages`` pages and a share
-    ``min_share`` of its parent's have it, and its share of good pages lies
-    ``z`` standard errors or more from the parent's.  Segments beyond ``depth``
+    A segment keeps its branch if at least ``min_pages`` pages have it and its
+    share of good pages lies ``z`` standard errors or more from the parent's.  Segments beyond ``depth``
     are left out of the template.
     """
     pages = pages.withColumn("segments", F.split(F.ltrim("path", F.lit("/")), "/", -1)).withColumn("template", F.lit(""))
@@ -66,7 +63,6 @@ def path_templates(
             .agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("labelled"), F.sum("good").alias("n_good"))
         )
         parents = nodes.groupBy("host", "template").agg(
-            F.sum("n").alias("all_n"),
             ((F.coalesce(F.sum("n_good"), F.lit(0)) + 1) / (F.sum("labelled") + 2)).alias("usual"),
         )
         apart = F.abs(F.col("n_good") / F.col("labelled") - F.col("usual")) >= z * F.sqrt(
@@ -75,7 +71,7 @@ def path_templates(
         branches = (
             nodes.where((F.col("n") >= min_pages) & (F.col("labelled") > 0))
             .join(parents, ["host", "template"])
-            .where((F.col("n") >= min_share * F.col("all_n")) & apart)
+            .where(apart)
             .select("host", "template", "segment", F.lit(True).alias("own"))
         )
         name = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")

@@ -112,6 +112,12 @@ def test_templates_with_mostly_bad_pages_are_rejected(spark):
     assert all(r.verdict == ("block" if r.page_id % 3 == 0 else "allow") for r in got)
 
 
+def test_a_small_bad_section_of_a_large_host_is_rejected(spark):
+    rows = [(i, f"http://site.org/{'ads' if i < 60 else 'news'}/{i}", int(i >= 60)) for i in range(9000)]
+    got = url_filters.judge_urls(spark.createDataFrame(rows, "page_id long, url string, good int")).collect()
+    assert len(got) == 9000 and all(r.verdict == ("block" if r.page_id < 60 else "allow") for r in got)
+
+
 @pytest.mark.parametrize("cell_rows", [20_000, 50])
 def test_neighbours_reach_the_target_recall(spark, monkeypatch, cell_rows):
     monkeypatch.setattr(nearest, "CELL_ROWS", cell_rows)
