@@ -11,6 +11,7 @@ host's share and, for hosts with few labels, towards that of all pages.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,24 +48,35 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def path_templates(pages: DataFrame, depth: int = 4, min_pages: int = 20, z: float = 2.0) -> DataFrame:
+def path_templates(pages: DataFrame, min_pages: int = 20, z: float = 2.0) -> DataFrame:
     """Add ``template`` to pages with host, path and good (1, 0 or null for unlabelled).
 
     A segment keeps its branch if at least ``min_pages`` pages have it and its
-    share of good pages lies ``z`` standard errors or more from the parent's.  Segments beyond ``depth``
-    are left out of the template.
+    share of good pages lies ``z`` (1 or more) standard errors or more from its
+    parent's.  Branches are split further, however deep the paths are, while
+    they have enough pages and labels of both kinds; without these, no segment
+    below could keep a branch, and all that follow are wildcards.
     """
     pages = pages.withColumn("segments", F.split(F.ltrim("path", F.lit("/")), "/", -1)).withColumn("template", F.lit(""))
-    for level in range(depth):
-        pages = store(pages.withColumn("segment", F.get("segments", F.lit(level))))
+    columns, done, level = [c for c in pages.columns if c != "segments"], [], 0
+    pages = store(pages)
+    while True:
+        pages = pages.withColumn("segment", F.get("segments", F.lit(level)))
+        wildcards = F.concat("template", F.repeat(F.lit("/*"), F.greatest(F.size("segments") - level, F.lit(0))))
         nodes = (
             pages.where(F.col("segment").isNotNull())
             .groupBy("host", "template", "segment")
             .agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("labelled"), F.sum("good").alias("n_good"))
         )
-        parents = nodes.groupBy("host", "template").agg(
-            ((F.coalesce(F.sum("n_good"), F.lit(0)) + 1) / (F.sum("labelled") + 2)).alias("usual"),
+        parents = store(
+            nodes.groupBy("host", "template")
+            .agg(F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("n_good").alias("all_good"))
+            .where((F.col("all_n") >= min_pages) & (F.col("all_good") > 0) & (F.col("all_good") < F.col("all_labelled")))
+            .select("host", "template", ((F.col("all_good") + 1) / (F.col("all_labelled") + 2)).alias("usual"))
         )
+        if parents.isEmpty():
+            done.append(pages.withColumn("template", wildcards).select(columns))
+            return reduce(DataFrame.unionByName, done)
         apart = F.abs(F.col("n_good") / F.col("labelled") - F.col("usual")) >= z * F.sqrt(
             F.col("usual") * (1 - F.col("usual")) / F.col("labelled")
         )
@@ -74,13 +86,17 @@ def path_templates(pages: DataFrame, depth: int = 4, min_pages: int = 20, z: flo
             .where(apart)
             .select("host", "template", "segment", F.lit(True).alias("own"))
         )
-        name = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        pages = (
-            pages.join(branches, ["host", "template", "segment"], "left")
-            .withColumn("template", F.concat("template", name))
-            .drop("own", "segment")
+        name = F.when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        split = F.col("usual").isNotNull() & F.col("segment").isNotNull()
+        pages = store(
+            pages.join(parents, ["host", "template"], "left")
+            .join(branches, ["host", "template", "segment"], "left")
+            .withColumn("open", split)
+            .withColumn("template", F.when(split, F.concat("template", name)).otherwise(wildcards))
+            .select(*columns, "segments", "open")
         )
-    return pages.drop("segments")
+        done.append(pages.where(~F.col("open")).select(columns))
+        pages, level = pages.where("open").drop("open"), level + 1
 
 
 def judge_urls(

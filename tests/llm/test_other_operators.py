@@ -118,6 +118,14 @@ def test_a_small_bad_section_of_a_large_host_is_rejected(spark):
     assert len(got) == 9000 and all(r.verdict == ("block" if r.page_id < 60 else "allow") for r in got)
 
 
+def test_sections_are_told_apart_at_any_depth(spark):
+    rows = [(i, f"http://site.org/a/b/c/d/e/f/{'ads' if i % 3 == 0 else 'news'}/{i}", int(i % 3 != 0)) for i in range(600)]
+    rows.append((600, "http://site.org/a/b", None))
+    got = url_filters.judge_urls(spark.createDataFrame(rows, "page_id long, url string, good int")).collect()
+    assert {r.template for r in got} == {"/*/*", "/*/*/*/*/*/*/ads/*", "/*/*/*/*/*/*/news/*"}
+    assert len(got) == 601 and all(r.verdict == ("block" if r.page_id % 3 == 0 else "allow") for r in got if r.page_id < 600)
+
+
 @pytest.mark.parametrize("cell_rows", [20_000, 50])
 def test_neighbours_reach_the_target_recall(spark, monkeypatch, cell_rows):
     monkeypatch.setattr(nearest, "CELL_ROWS", cell_rows)
