@@ -13,6 +13,9 @@ tables (``documents``, ``pages``, ``embeddings``, ``labels``):
 ``packing``          pack tokenised documents into fixed-length sequences
 ``nearest``          approximate nearest neighbours of vectors
 ``warc``             write and read web archives in parallel
+``conversation_repair``  mend the turn structure of chat conversations
+``hard_negatives``   mine vectors of other labels that score almost like an anchor's own
+``compression_quality``  score documents by how good and bad texts help to compress them
 
 ``text_arrays`` holds the vectorised text helpers the operators share.
 """
