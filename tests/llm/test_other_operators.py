@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -24,6 +25,7 @@ def test_packed_sequences_hold_every_document_without_gaps(spark, docs, no_docs)
     for row in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         own = found.setdefault(row.doc_id, [])
         assert row.start == len(own) and row.length == len(row.ids) <= 512
+        assert row.ids_crc32 == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in row.ids))
         own += row.ids
     assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t, *_ in odd_documents()}
     assert all(r.length == 512 for r in rows if r.start + r.length < len(found[r.doc_id]))
