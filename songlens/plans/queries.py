@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlens import lexicon as lx
-from songlens.operators import audio, comparison, crossover, deliveries, genres, quality
+from songlens.operators import audio, comparison, crossover, deliveries, estimates, genres, quality
+from songlens.plans import revisions
 from songlens.plans.songs import LINE_KEYS, line_numbers, line_terms, track_terms
+from songlens.runtime import store, temporary_tables
 from songlens.sources import records
 from songlens.sources.tables import read_table
 
@@ -402,3 +404,27 @@ def loudness_growth(spark: SparkSession, folder: str) -> DataFrame:
 def genre_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested genre for each track without one, from the tracks of similar artists."""
     return genres.genre_gap_fill(track_terms(_tracks(spark, folder)), _default_lexicon(spark))
+
+
+def _deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "deliveries"), read_table(spark, folder, "delivery_lines")
+
+
+def results_revision_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each result of the three analyses before and after resends, corrections and repeats are settled."""
+    return revisions.results_revision(*_deliveries(spark, folder))
+
+
+def year_estimate_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """An estimated release year for each song in force, learnt from the other songs.
+
+    ``<out>/years`` holds the estimates and ``<out>/error`` how far they lie from the known years; a rerun replaces both.
+    """
+    register, lines = _deliveries(spark, folder)
+    fields = [records.typed_field(F.col("line"), name).alias(name) for name in ("track_id", "artist_id", "year", "loudness")]
+    with temporary_tables(spark):
+        songs = store(lines.join(deliveries.lines_in_force(register, lines), list(deliveries.PLACE)).select(*fields))
+        estimates.estimate_years(songs).write.mode("overwrite").parquet(f"{out}/years")
+    years = spark.read.parquet(f"{out}/years")
+    estimates.estimate_error(years).write.mode("overwrite").parquet(f"{out}/error")
+    return years

@@ -21,19 +21,24 @@ The split table has one row per split, so it is tiny next to the data.
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songlens.runtime import store
 
+SCHEME_AND_HOST = r"[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
 
 def _root_path(root: str) -> str:
-    """The path part of a folder, absolute, as it appears in decoded file URIs."""
-    parsed = urlparse(root)
-    path = parsed.path if parsed.scheme and parsed.scheme != "file" else os.path.abspath(parsed.path or root)
-    return path.rstrip("/")
+    """The path part of a folder, absolute, as it appears in decoded file URIs.
+
+    Everything after scheme and host belongs to it, ``#`` and ``?`` included.
+    """
+    scheme = re.match(SCHEME_AND_HOST, root)
+    path = root[scheme.end() :] if scheme else os.path.abspath(root)
+    return re.sub("/{2,}", "/", path).rstrip("/")
 
 
 def relative_path(file_uri, root: str):
@@ -44,7 +49,7 @@ def relative_path(file_uri, root: str):
     after them the root folder, which the rest starts with.
     """
     decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(decoded, r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    path = F.regexp_replace(decoded, rf"\A{SCHEME_AND_HOST}", "")
     return F.substr(path, F.lit(len(_root_path(root)) + 2))
 
 

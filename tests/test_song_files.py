@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from songdata import write_tree
 
@@ -22,6 +23,14 @@ def test_scan_reads_every_file_at_any_depth_byte_for_byte(spark, scratch):
     assert got == expected
 
 
+@pytest.mark.parametrize("name", ["top #1", "what?", "50% off%20", "a+b c"])
+def test_any_root_folder_name_gives_relative_paths(spark, scratch, name):
+    root = os.path.join(scratch, name)
+    write_tree(root, {"x/y.tsv": ["1"], "z #2?.tsv": ["2"]})
+    for path in (root, f"file://{root}/", f"file:{root}"):
+        assert {tuple(r) for r in scan_lines(spark, path).collect()} == {("x/y.tsv", "1"), ("z #2?.tsv", "2")}
+
+
 def test_line_numbers_hold_across_many_splits(spark, scratch):
     big = [f"line {i} " + "x" * (i % 37) for i in range(3000)]
     files = {"a/big.tsv": big, "b/small.tsv": ["one", "", "three"], "c.tsv": ["solo"]}
