@@ -73,6 +73,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage that ``path`` names."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write a derived table to the session's shared folder and read it back.
 
