@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlens import lexicon as lx
-from songlens.operators import audio, comparison, crossover, deliveries, estimates, genres, quality
+from songlens.operators import associations, audio, comparison, crossover, deliveries, estimates, genres
+from songlens.operators import influence, quality, recordings, similarity, sketches
 from songlens.plans import revisions
 from songlens.plans.songs import LINE_KEYS, line_numbers, line_terms, track_terms
 from songlens.runtime import store, temporary_tables
@@ -428,3 +429,40 @@ def year_estimate_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     years = spark.read.parquet(f"{out}/years")
     estimates.estimate_error(years).write.mode("overwrite").parquet(f"{out}/error")
     return years
+
+
+def artist_influence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly the tracks' lists of similar artists lead to each artist."""
+    return influence.artist_influence(_tracks(spark, folder))
+
+
+def similar_songs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten tracks nearest in timbre to each track."""
+    return similarity.similar_songs(_tracks(spark, folder))
+
+
+def _line_fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Typed fields of the well-formed song lines."""
+    lines = _lines(spark, folder).where(records.well_formed(F.col("line")))
+    return lines.select(*[records.typed_field(F.col("line"), name).alias(name) for name in fields])
+
+
+def same_recording_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks of the song lines that are the same recording under different track ids."""
+    return recordings.same_recordings(_line_fields(spark, folder, "track_id", "artist_name", "title", "duration"))
+
+
+def term_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Artist terms of the song lines that go together, with the strength and certainty of each link."""
+    songs = _line_fields(spark, folder, "artist_id", "artist_terms")
+    return associations.term_associations(songs.withColumnRenamed("artist_terms", "terms"))
+
+
+def term_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each artist term without a keyword, the terms with one that it goes with, the surest first."""
+    return associations.term_suggestions(term_associations(spark, folder), _default_lexicon(spark))
+
+
+def delivery_sketches(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Songs, artists and loudness percentiles per month of landing, from summaries kept in ``out``."""
+    return sketches.monthly_figures(sketches.update_summaries(*_deliveries(spark, folder), out))
