@@ -8,7 +8,7 @@ the visits widen until the target share of them lies in visited leaves.
 
 Leaves are gathered in cells of similar size and cut where they are too large;
 a query goes only to cells that hold one of its leaves, and scores
-are exact.
+are exact.  Each vector is sent to its cell once, and the queries stream past it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ BRANCHES = 8
 LEAF_SAMPLE = 64
 CALIBRATION_QUERIES = 200
 CELL_ROWS = 20_000
-QUERY_BLOCK = 50_000
+QUERIES_TOGETHER = 128
 
 
 class CentreTree:
@@ -146,18 +147,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     vec_id.  Rows with the query's own id are no candidates.
 
     Vectors that are null, zero, hold null or non-finite components, or differ
-    in length from the first usable one take no part.  Repeated rows are
+    in length from most usable ones take no part.  Repeated rows are
     candidates each on their own.  ``recall`` is the share of true neighbours
     that calibration aims at, averaged over queries.
     """
     spark = vectors.sparkSession
     size = F.size("vector")
-    first = vectors.where(usable(F.col("vector"), size)).select(size.alias("n")).first()
-    dimensions = first["n"] if first else 0
+    lengths = vectors.where(usable(F.col("vector"), size)).groupBy(size.alias("n")).count()
+    common = lengths.orderBy(F.desc("count"), F.desc("n")).first()
+    dimensions = common["n"] if common else 0
     clean = lambda df: df.where(usable(F.col("vector"), dimensions)).select("vec_id", F.col("vector").cast("array<double>"))
     vectors, queries = clean(vectors), clean(queries)
     result = "query_id bigint, vec_id bigint, score double"
-    if not first:
+    if not common:
         return spark.createDataFrame([], f"query_id bigint, rank int, {result.partition(', ')[2]}")
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     tree = CentreTree(np.stack(sample["vector"]).astype(float))
@@ -178,7 +180,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
         parts = max(1, math.ceil(n / CELL_ROWS))
         cells[leaf] = (used, parts)
         used, filled = (used + parts, 0) if parts > 1 else (used, filled + n)
-    n_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,34 +198,46 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
             yield pa.RecordBatch.from_arrays(columns, ["query_id", "query", "cell", "leaves"])
 
     routed = queries.mapInArrow(route, "query_id bigint, query array<double>, cell bigint, leaves array<bigint>")
-    routed = routed.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
     starts = F.create_map(*[F.lit(x) for leaf, (start, _) in cells.items() for x in (leaf, start)])
     parts = F.create_map(*[F.lit(x) for leaf, (_, n) in cells.items() for x in (leaf, n)])
     cell = starts[F.col("leaf")] + F.pmod(F.xxhash64("vec_id"), parts[F.col("leaf")])
-    placed = rows.withColumn("cell", cell.cast("bigint")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<bigint>"))
-    )
-
-    def search(own: pa.Table, asked: pa.Table) -> pa.Table:
-        schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-        if not own.num_rows or not asked.num_rows:
-            return schema.empty_table()
-        own = own.sort_by("vec_id")
-        ids, vectors, leaf = own["vec_id"].to_numpy(), _matrix(own["vector"]), own["leaf"].to_numpy()
-        found = []
-        for start in range(0, asked.num_rows, 128):
-            part = asked.slice(start, 128)
-            names = part["query_id"].to_numpy()
-            visited = np.zeros((len(names), tree.n_leaves), bool)
-            for row, leaves in enumerate(part["leaves"].to_pylist()):
-                visited[row, leaves] = True
-            scores = _matrix(part["query"]) @ vectors.T
-            scores[~visited[:, leaf] | (names[:, None] == ids)] = -np.inf
-            query, column = _best(scores, ids, k)
-            found.append((names[query], ids[column], scores[query, column]))
-        return pa.table([np.concatenate(c) for c in zip(*found, strict=True)], schema=schema)
-
-    scored = placed.groupBy("cell", "block").cogroup(routed.groupBy("cell", "block")).applyInArrow(search, result)
+    own_leaf = F.array(F.col("leaf").cast("bigint")).alias("leaves")
+    placed = rows.select(cell.cast("bigint").alias("cell"), F.lit(False).alias("asks"), F.col("vec_id").alias("id"), "vector", own_leaf)
+    asked = routed.select("cell", F.lit(True).alias("asks"), F.col("query_id").alias("id"), F.col("query").alias("vector"), "leaves")
+    ordered = placed.unionByName(asked).repartition("cell").sortWithinPartitions("cell", "asks", "id")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The vectors of a cell come first and are kept; its queries then stream past them."""
+        name, kept = None, []
+        for batch in batches:
+            runs, first, found = pc.run_end_encode(batch.column(0)), 0, []
+            for cell, last in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+                run, first = batch.slice(first, last - first), last
+                if cell != name:
+                    name, kept = cell, []
+                split = int(np.searchsorted(run.column(1).to_numpy(zero_copy_only=False), True))
+                if split:
+                    own = run.slice(0, split)
+                    kept.append((own.column(2).to_numpy(), _matrix(own.column(3)), own.column(4).flatten().to_numpy()))
+                if split == len(run) or not kept:
+                    continue
+                kept = [tuple(np.concatenate(c) for c in zip(*kept, strict=True))]
+                ids, vectors, leaf = kept[0]
+                for start in range(split, len(run), QUERIES_TOGETHER):
+                    part = run.slice(start, QUERIES_TOGETHER)
+                    names = part.column(2).to_numpy()
+                    visited = np.zeros((len(names), tree.n_leaves), bool)
+                    for row, leaves in enumerate(part.column(4).to_pylist()):
+                        visited[row, leaves] = True
+                    scores = _matrix(part.column(3)) @ vectors.T
+                    scores[~visited[:, leaf] | (names[:, None] == ids)] = -np.inf
+                    query, column = _best(scores, ids, k)
+                    found.append((names[query], ids[column], scores[query, column]))
+            if found:
+                columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+
+    scored = ordered.mapInArrow(search, result)
     return _top(scored, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -131,12 +131,12 @@ def test_sections_are_told_apart_at_any_depth(spark):
 @pytest.mark.parametrize("cell_rows", [20_000, 50])
 def test_neighbours_reach_the_target_recall(spark, monkeypatch, cell_rows):
     monkeypatch.setattr(nearest, "CELL_ROWS", cell_rows)
-    monkeypatch.setattr(nearest, "QUERY_BLOCK", cell_rows)
     rng = np.random.default_rng(2)
     vectors = (rng.normal(size=(30, 16))[rng.integers(0, 30, 2000)] + 0.7 * rng.normal(size=(2000, 16))).astype(np.float32)
     rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
     odd = [(5000, None, 0), (5020, [0.0] * 16, 0), (5040, [float("nan")] * 16, 0), (5060, [None] * 16, 0), (5080, [1.0], 0)]
-    frame = spark.createDataFrame(rows + odd, "vec_id long, vector array<float>, cell int")
+    odd.append((-20, [9.0], 0))  # a vector of another length ahead of all others changes nothing
+    frame = spark.createDataFrame([odd.pop(), *rows, *odd], "vec_id long, vector array<float>, cell int")
     got = nearest.nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), k=10).collect()
     exact = vectors.astype(float) @ vectors.astype(float).T
     hits = 0
@@ -146,8 +146,9 @@ def test_neighbours_reach_the_target_recall(spark, monkeypatch, cell_rows):
         better[row.query_id] = False
         hits += better.sum() < 10
     assert len(got) == 1000 and hits >= 900
-    assert nearest.nearest_neighbours(frame.where("vec_id >= 5000"), frame).count() == 0
-    few = nearest.nearest_neighbours(frame.where("vec_id < 4"), frame.where("vec_id = 0"), k=10).collect()
+    lone = frame.where("vec_id >= 5000")  # one usable vector, which is no neighbour of its own
+    assert nearest.nearest_neighbours(lone, lone).count() == 0
+    few = nearest.nearest_neighbours(frame.where("vec_id BETWEEN 0 AND 3"), frame.where("vec_id = 0"), k=10).collect()
     assert sorted(r["rank"] for r in few) == [1, 2, 3]
 
 
