@@ -84,3 +84,35 @@ def loudness_growth(labelled: DataFrame) -> DataFrame:
         F.when(several, F.col("slope")).alias("db_per_year"),
         F.when(several & F.col("varies"), F.least(F.col("r2"), F.lit(1.0))).alias("fit"),
     )
+
+
+def loudness_mix_effect(labelled: DataFrame) -> DataFrame:
+    """How much of each year's change in mean loudness comes from louder genres, and how much from other genres.
+
+    ``labelled`` has year, loudness and primary_genre.  Each year is compared with the last earlier one that has songs:
+    year, previous_year, n_songs (of year), change (in mean loudness), louder (genres at average shares, each
+    with its change in mean loudness) and mix (genres at average loudness, each with its change in share).
+    louder and mix add up to change.  A genre without songs in one of the years keeps the other year's loudness.
+    """
+    songs = known_year(labelled).where(_finite(F.col("loudness")))
+    by_genre = songs.groupBy("year", "primary_genre").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("loudness").cast("double")).alias("mean"))
+    shares = by_genre.withColumn("total", F.sum("n").over(Window.partitionBy("year"))).withColumn("share", F.col("n") / F.col("total"))
+    in_order = Window.orderBy("year")  # one row per year
+    years = by_genre.select("year").distinct().select("year", F.lead("year").over(in_order).alias("next_year"), F.lag("year").over(in_order).alias("previous_year"))
+    side = F.struct("share", "mean")
+    none = F.lit(None).cast("struct<share: double, mean: double>")
+    both = shares.join(years, "year").select("primary_genre", F.inline(F.array(
+        F.struct("year", "previous_year", F.col("total").alias("n_songs"), side.alias("now"), none.alias("then")),
+        F.struct(F.col("next_year").alias("year"), F.col("year").alias("previous_year"), F.lit(None).cast("bigint").alias("n_songs"), none.alias("now"), side.alias("then")),
+    )))
+    paired = both.where(F.col("year").isNotNull() & F.col("previous_year").isNotNull()).groupBy("year", "previous_year", "primary_genre").agg(
+        F.max("n_songs").alias("n_songs"), F.max("now").alias("now"), F.max("then").alias("then")
+    )
+    share = {x: F.coalesce(F.col(f"{x}.share"), F.lit(0.0)) for x in ("now", "then")}
+    mean = {"now": F.coalesce("now.mean", "then.mean"), "then": F.coalesce("then.mean", "now.mean")}
+    return paired.groupBy("year", "previous_year").agg(
+        F.max("n_songs").alias("n_songs"),
+        F.sum(share["now"] * mean["now"] - share["then"] * mean["then"]).alias("change"),
+        F.sum((share["now"] + share["then"]) / 2 * (mean["now"] - mean["then"])).alias("louder"),
+        F.sum((share["now"] - share["then"]) * (mean["now"] + mean["then"]) / 2).alias("mix"),
+    )

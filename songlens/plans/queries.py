@@ -402,6 +402,11 @@ def loudness_growth(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.loudness_growth(_track_labels(spark, folder, carry=("year", "loudness")))
 
 
+def loudness_mix_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's change in mean loudness, split into louder genres and a shift between genres."""
+    return comparison.loudness_mix_effect(_track_labels(spark, folder, carry=("year", "loudness")))
+
+
 def genre_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested genre for each track without one, from the tracks of similar artists."""
     return genres.genre_gap_fill(track_terms(_tracks(spark, folder)), _default_lexicon(spark))

@@ -11,7 +11,7 @@ import pytest
 from songdata import song_line
 
 from songlens.operators import deliveries as dv
-from songlens.operators import estimates
+from songlens.operators import comparison, estimates
 from songlens.plans import jobs, queries, revisions
 from songlens.sources.song_files import scan_lines
 
@@ -99,3 +99,27 @@ def test_year_estimates_beat_the_mean_and_the_artists_other_songs(spark, data_ro
     assert error(known["year_estimate"]) < min(error(mean), error(other))
     (reported,) = spark.read.parquet(f"{scratch}/error").collect()
     assert reported.n_songs == len(known) and reported.root_mean_square == pytest.approx(error(known["year_estimate"]))
+
+
+def test_changes_in_loudness_are_split_into_louder_genres_and_mix(spark):
+    rng = random.Random(7)
+    rows = [(rng.choice([1990, 1991, 1995, 2003]), rng.uniform(-20, 0), rng.choice(["JAZZ", "ROCK", "OTHER"])) for _ in range(60)]
+    rows += [(2010, -3.0, "FOLK"), (0, 5.0, "ROCK"), (None, 5.0, "ROCK"), (1990, None, "ROCK"), (1980, float("nan"), "ROCK")]
+    songs = spark.createDataFrame(rows, "year int, loudness double, primary_genre string")
+    got = {r.year: tuple(r)[1:] for r in comparison.loudness_mix_effect(songs).collect()}
+    by_year = {}
+    for year, loudness, genre in rows:
+        if year and loudness is not None and loudness == loudness:
+            by_year.setdefault(year, []).append((genre, loudness))
+    years = sorted(by_year)
+    assert sorted(got) == years[1:]
+    for then, now in zip(years, years[1:], strict=False):
+        louder = mix = 0
+        for genre in {g for y in (then, now) for g, _ in by_year[y]}:
+            own = [[x for g, x in by_year[y] if g == genre] for y in (then, now)]
+            share = [len(x) / len(by_year[y]) for x, y in zip(own, (then, now), strict=True)]
+            mean = [statistics.fmean(x or own[1 - i]) for i, x in enumerate(own)]
+            louder += sum(share) / 2 * (mean[1] - mean[0])
+            mix += (share[1] - share[0]) * sum(mean) / 2
+        change = statistics.fmean(x for _, x in by_year[now]) - statistics.fmean(x for _, x in by_year[then])
+        assert got[now] == pytest.approx((then, len(by_year[now]), change, louder, mix)) and louder + mix == pytest.approx(change)
