@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from songlens import lexicon as lx
 from songlens.operators import associations, audio, comparison, crossover, deliveries, estimates, genres
-from songlens.operators import influence, quality, recordings, similarity, sketches
+from songlens.operators import history, influence, quality, recordings, similarity, sketches
 from songlens.plans import revisions
 from songlens.plans.songs import LINE_KEYS, line_numbers, line_terms, track_terms
 from songlens.runtime import store, temporary_tables
@@ -392,6 +392,16 @@ def current_corpus_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     )
 
 
+def corpus_history_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Every past state of the song corpus: a row per track and version, written to ``out`` as a table."""
+    return history.corpus_history_job(*_deliveries(spark, folder), out)
+
+
+def field_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """How often later deliveries correct each field of a song, and how long the earlier value stood."""
+    return history.field_corrections(history.corpus_history(*_deliveries(spark, folder)))
+
+
 def mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Means, spread and largest gap between minor and major tracks in loudness and tempo."""
     return comparison.mode_comparison(_tracks(spark, folder))
