@@ -4,8 +4,9 @@ A linear-chain conditional random field labels each line of a document as
 content or boilerplate: the labels depend on what a line looks like and on the
 label of the line before.  Viterbi decoding finds the best sequence, and a
 document stays if enough of its words are in content lines.  The model is
-trained here on a bounded sample of labelled documents, whose lines all take
-the document's label.
+trained here on a bounded sample of labelled documents.  Labels are given for whole
+documents, so each line first gets a label of its own: a good document may hold a
+menu, and a bad one a sentence (see :func:`label_lines`).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from songlens.llm.text_arrays import Words, covered, hash_spans, mix, repeated, seen_before, slices, sums_by, window_hashes
 
 TRAINING_DOCUMENTS = 4000
+TRAINING_LINES = 500
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MIN_CONTENT = 0.5
@@ -172,16 +174,21 @@ class LineField:
         return np.exp(both[:, 1] - np.logaddexp(both[:, 0], both[:, 1])), steps
 
     @classmethod
-    def train(cls, features: np.ndarray, first: np.ndarray, good: np.ndarray, rounds: int = 150) -> LineField:
-        """Maximum likelihood with a Gaussian prior, by gradient steps with per-weight rates."""
-        sizes = np.diff(first)
-        label = np.repeat(good.astype(float), sizes)
-        seen = np.diag([float(np.sum((sizes - 1)[good == 0])), float(np.sum((sizes - 1)[good == 1]))])
+    def train(cls, features: np.ndarray, first: np.ndarray, content: np.ndarray, linked: bool = True, rounds: int = 150) -> LineField:
+        """Maximum likelihood of the lines' labels with a Gaussian prior, by gradient steps with per-weight rates.
+
+        Without ``linked``, each line is judged by itself.
+        """
+        label = content.astype(int)
+        follows = np.ones(len(label), bool)
+        follows[first[:-1]] = False
+        at = np.flatnonzero(follows)
+        seen = np.bincount(2 * label[at - 1] + label[at], minlength=4).reshape(2, 2)
         model = cls(np.zeros(features.shape[1]), np.zeros((2, 2)))
         values, mean, square = np.zeros(features.shape[1] + 4), 0.0, 0.0
         for t in range(1, rounds + 1):
-            content, steps = model.expected(features, first)
-            slope = np.concatenate([features.T @ (label - content), (seen - steps).ravel()]) - values
+            expected, steps = model.expected(features, first)
+            slope = np.concatenate([features.T @ (label - expected), linked * (seen - steps).ravel()]) - values
             slope /= max(1, len(features))
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             values = values + 0.2 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
@@ -189,11 +196,25 @@ class LineField:
         return model
 
 
-def train_line_field(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) -> LineField:
+def label_lines(features: np.ndarray, first: np.ndarray, n_words: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Whether each line of labelled documents is content.
+
+    A model of single lines learns how lines of good and of bad documents look, and each line takes the label
+    that fits its looks.  Where these would turn the verdict on a document, all its lines take the document's label.
+    """
+    sizes = np.diff(first)
+    doc, own = np.repeat(np.arange(len(good)), sizes), np.repeat(good.astype(bool), sizes)
+    looks = LineField.train(features, first, own, linked=False)
+    content = features @ looks.weights > 0
+    share = sums_by(doc, content * n_words, len(good)) / np.maximum(1, sums_by(doc, n_words, len(good)))
+    return np.where(np.repeat((share >= MIN_CONTENT) == good.astype(bool), sizes), content, own)
+
+
+def train_line_field(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS, max_lines: int = TRAINING_LINES) -> LineField:
     """Fit the chain model on at most ``sample`` documents with a quality label, chosen by a hash of their id.
 
-    Only line features of the sample reach the driver.  Without any labelled
-    document, every line counts as content.
+    Only line features of the sample reach the driver, of each document those of the ``max_lines`` lines in its middle.
+    Without any labelled document, every line counts as content.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -207,16 +228,23 @@ def train_line_field(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             lines = describe(batch.column(0))
-            values = pa.array(lines.features.astype(np.float32).ravel())
-            lists = pa.ListArray.from_arrays(pa.array((lines.first * len(FEATURES)).astype(np.int32)), values)
-            yield pa.RecordBatch.from_arrays([batch.column(1).cast(pa.int32()), lists], ["quality", "features"])
-
-    found = rows.mapInArrow(measure, "quality int, features array<float>").toPandas()
+            sizes = np.diff(lines.first)
+            taken = np.minimum(sizes, max_lines)
+            first = np.concatenate([[0], np.cumsum(taken)])
+            middle = np.arange(first[-1]) + np.repeat(lines.first[:-1] + (sizes - taken) // 2 - first[:-1], taken)
+            values = pa.array(lines.features[middle].astype(np.float32).ravel())
+            features = pa.ListArray.from_arrays(pa.array((first * len(FEATURES)).astype(np.int32)), values)
+            n_words = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(lines.n_words[middle].astype(np.int64)))
+            columns = [batch.column(1).cast(pa.int32()), features, n_words]
+            yield pa.RecordBatch.from_arrays(columns, ["quality", "features", "n_words"])
+
+    found = rows.mapInArrow(measure, "quality int, features array<float>, n_words array<bigint>").toPandas()
     if found.empty:
         return LineField(np.eye(1, len(FEATURES))[0], np.zeros((2, 2)))
-    sizes = found["features"].map(len).to_numpy() // len(FEATURES)
+    first = np.concatenate([[0], np.cumsum(found["n_words"].map(len))])
     features = np.concatenate(found["features"].to_list()).reshape(-1, len(FEATURES)).astype(float)
-    return LineField.train(features, np.concatenate([[0], np.cumsum(sizes)]), found["quality"].to_numpy())
+    content = label_lines(features, first, np.concatenate(found["n_words"].to_list()), found["quality"].to_numpy())
+    return LineField.train(features, first, content)
 
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -89,6 +89,23 @@ def test_quality_counts_and_verdicts(spark, docs, no_docs):
     assert line_quality.judge_quality(no_docs, line_quality.train_line_field(no_docs, labels)).count() == 0
 
 
+def test_boilerplate_around_good_text_is_found_line_by_line(spark):
+    """Made-up documents: sentences are content, shouted menu lines are not."""
+    sentence = lambda seed: text(seed, 25).capitalize() + "."
+    menu = lambda seed: " ".join("## " + w.upper() + "!!" for w in text(seed, 6).split())
+    good = [(i, "\n".join([*map(sentence, range(90 * i, 90 * i + 8)), *[menu(i)] * (i % 3)])) for i in range(100, 180)]
+    bad = [(i, "\n".join([sentence(i), *map(menu, range(90 * i, 90 * i + 12))])) for i in range(200, 280)]
+    train = spark.createDataFrame(good + bad, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 200)) for i, _ in good + bad], "doc_id long, quality int")
+    mixed = [[menu(1), menu(2), *map(sentence, range(6)), menu(3)], [sentence(9), *map(menu, range(9)), sentence(10)]]
+    lines = line_quality.describe(pa.array(["\n".join(m) for m in mixed]))
+    for max_lines in (500, 12):  # 12 leaves out a line of each longer document
+        model = line_quality.train_line_field(train, labels, max_lines=max_lines)
+        assert model.decode(lines.features, lines.first).tolist() == [int("##" not in x) for m in mixed for x in m]
+    judged = line_quality.judge_quality(spark.createDataFrame([("\n".join(m),) for m in mixed], "text string"), model)
+    assert [(0.5 < r.content < 1, 0 < r.content < 1) for r in judged.collect()] == [(True, True), (False, True)]
+
+
 def test_decoding_finds_the_best_line_sequence():
     rng = np.random.default_rng(5)
     sizes = [4, 1, 6, 3]
