@@ -4,7 +4,7 @@ Lines travel as 64-bit hashes of their keys, never as text.  The hashes are rang
 a line's documents spread over several parts, and sorted by document and
 position; one pass over that order counts each document once and sees each
 line's first occurrence.  What goes back to a document is a compressed bitmap
-of the lines to keep: a 64-bit word per 64 lines, left out where all are kept.
+of the lines to keep: a 64-bit word per 64 lines, up to the last line dropped.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def drop_shared_lines(
         docs.select("doc_id", "copy", F.posexplode("lines").alias("pos", "line"))
         .where(F.char_length(F.btrim("line", F.lit(SPACES))) >= min_chars)
         .select("doc_id", "copy", "pos", F.xxhash64(key).alias("hash"))
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", "copy"), F.lit(PARTS)))
+        .withColumn("part", F.pmod(F.xxhash64("doc_id", "copy"), F.lit(PARTS)).cast("int"))
         .repartitionByRange("hash", "part")
     )
     in_order = Window.partitionBy("hash", "part").orderBy("doc_id", "copy", "pos")
@@ -62,22 +62,29 @@ def drop_shared_lines(
         .groupBy("hash", "part")
         .agg(F.sum("opens").alias("n"), F.min(F.struct("doc_id", "copy", "pos")).alias("first"))
         .groupBy("hash")
-        .agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+        .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
     )
-    shared = counted.where(F.col("n") >= min_docs).select("hash", "first")
-    dropped = lines.join(shared, "hash")
+    found_in = F.expr(f"explode(filter(sequence(0, {PARTS - 1}), part -> bit_get(parts, part) = 1))").alias("part")
+    shared = counted.where(F.col("n") >= min_docs).select("hash", found_in, "first")
+    dropped = lines.join(shared, ["hash", "part"])
     if keep_first:
         dropped = dropped.where(~F.struct("doc_id", "copy", "pos").eqNullSafe(F.col("first")))
     bit = F.expr("shiftleft(1L, pos % 64)")
+
+    def with_gap(word: Column, i: Column) -> Column:
+        """A word of the bitmap after those since the one before it, whose lines all stay."""
+        before = F.coalesce(F.get("words", i - 1)["word"], F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(-1).cast("bigint"), word["word"] - before - 1), F.array(word["bits"]))
+
     keep = (
         dropped.groupBy("doc_id", "copy", F.expr("pos div 64").cast("int").alias("word"))
         .agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
-        .groupBy("doc_id", "copy")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("keep"))
-        .select(F.col("doc_id").alias("id"), F.col("copy").alias("of"), "keep")
+        .groupBy(F.col("doc_id").alias("id"), F.col("copy").alias("of"))
+        .agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("words"))
+        .select("id", "of", F.flatten(F.transform("words", with_gap)).alias("keep"))
     )
     joined = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of")), "left")
-    kept = F.expr("filter(lines, (line, i) -> bit_get(coalesce(keep[i div 64], -1L), i % 64) = 1)")
+    kept = F.expr("filter(lines, (line, i) -> bit_get(coalesce(get(keep, shiftright(i, 6)), -1L), i % 64) = 1)")
     result = joined.withColumn("kept", F.when(F.col("keep").isNull(), F.col("lines")).otherwise(kept))
     columns = [F.array_join("kept", "\n").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in extra]
     n_lines = F.size("lines").cast("bigint")

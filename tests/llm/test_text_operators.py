@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import itertools
+import os
 import re
 
 import numpy as np
@@ -186,3 +188,27 @@ def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     odd = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, weights).collect()}
     assert len(odd) == 12 and odd[1] == odd[2] == odd[3] and odd[4] == odd[5] and all(0 <= s <= 1 for s in odd.values())
     assert toxicity.score_toxicity(no_docs, toxicity.train_toxicity(no_docs, labels)).count() == 0
+
+
+def test_documents_lose_the_lines_that_plain_python_drops(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
+    lower = str.maketrans(line_dedup.UPPER, line_dedup.LOWER)
+    key = lambda line: line.strip(" \t\n\x0b\f\r").translate(lower)
+    found = collections.Counter(k for _, k in {(i, key(line)) for i, t in rows for line in t.split("\n")})
+    wanted = {}
+    for i, t in rows:
+        lines = t.split("\n")
+        kept = [line for line in lines if not key(line) or found[key(line)] < 10]
+        wanted[i] = (len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest())
+    got = line_dedup.documents_without_shared_lines(spark, folder)
+    assert {r.doc_id: (r.n_lines, r.n_dropped, r.kept_sha256) for r in got.collect()} == wanted
+    assert sum(n for _, n, _ in wanted.values()) > 20
+
+
+def test_shared_lines_far_apart_in_a_long_document(spark):
+    long = [str(i) for i in range(1000)]
+    long[70] = long[700] = "Menu"
+    docs = [(0, "\n".join(long)), *((i, "menu\nown " + str(i)) for i in range(1, 10))]
+    got = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got[0].split("\n") == [line for line in long if line != "Menu"] and got[3] == "own 3"
