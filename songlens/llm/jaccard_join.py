@@ -60,31 +60,47 @@ def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarr
     return doc[new], key[new]
 
 
-def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: a 128-bit digest of its n-gram set and a min-hash sketch; null for texts without words."""
+def first_picks(threshold: float, recall: float) -> int:
+    """How many tokens of each set to sample, so that similar sets meet in a node.
+
+    A pair at the threshold shares a given token with that probability, and meets unless it misses all picks;
+    half of the meetings are counted as lost to later splits.
+    """
+    return min(COORDINATES, math.ceil(math.log(1 - recall) / math.log(1 - threshold / 2)))
+
+
+def sketches(docs: DataFrame, size: int, picks: int) -> DataFrame:
+    """Per document: a 128-bit digest of its n-gram set, a min-hash sketch and ``picks`` tokens; null for texts without words.
+
+    The tokens are the first values of the sketch in 32 bits.  The 16 bits in the sketch are enough to compare two
+    sets, but among many documents nearly every set has some unrelated one with the same 16 bits.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             doc, key = shingles(batch.column(1), size)
             filled, first = np.unique(doc, return_index=True)
             values = np.zeros((len(batch), COORDINATES), "<u2")
+            tokens = np.zeros((len(batch), picks), "<u4")
             digests = np.zeros((2, len(batch)), np.uint64)
             if len(key):
                 for j, factor in enumerate(_FACTORS):
                     lowest = np.minimum.reduceat((key * factor) >> np.uint64(24), first)
                     values[filled, j] = mix(lowest) >> np.uint64(48)
+                    if j < picks:
+                        tokens[filled, j] = mix(lowest) >> np.uint64(32)
                 for j in (0, 1):
                     digests[j, filled] = np.add.reduceat(mix(key + np.uint64(j)), first)
             empty = np.ones(len(batch), bool)
             empty[filled] = False
-            rows = [None if e else v.tobytes() for e, v in zip(empty, values, strict=True)]
             columns = [pa.array(d.view(np.int64), mask=empty) for d in digests]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns, pa.array(rows, pa.binary())], ["doc_id", "high", "low", "sketch"]
-            )
+            for matrix in (values, tokens):
+                rows = [None if e else v.tobytes() for e, v in zip(empty, matrix, strict=True)]
+                columns.append(pa.array(rows, pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "high", "low", "sketch", "tokens"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, high bigint, low bigint, sketch binary"
+    schema = f"doc_id {id_type}, high bigint, low bigint, sketch binary, tokens binary"
     return docs.select("doc_id", "text").mapInArrow(measure, schema)
 
 
@@ -92,24 +108,34 @@ def _sketch_matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, COORDINATES)
 
 
-def _split(sets: DataFrame, picks: int, root: bool) -> DataFrame:
-    """Send each set (set_id, sketch and, below the root, node) to a child node for each of ``picks`` sampled tokens."""
+def first_nodes(sets: DataFrame) -> DataFrame:
+    """Send each set (set_id, tokens) to one node for each of its tokens."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<u4").reshape(len(batch), -1)
+                for place, token in enumerate(tokens.T.astype(np.uint64)):
+                    node = mix((token | np.uint64(place << 32)) + np.uint64(1))
+                    yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), batch.column(0)], ["node", "set_id"])
+
+    return sets.select("set_id", "tokens").mapInArrow(send, "node bigint, set_id bigint")
+
+
+def _split(sets: DataFrame, picks: int) -> DataFrame:
+    """Send each set (set_id, sketch, node) to a child node for each of ``picks`` sampled tokens; each node draws its own."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketch = _sketch_matrix(batch.column(1))
-            parent = np.zeros(len(batch), np.uint64) if root else batch.column(2).to_numpy().view(np.uint64)
-            rows = np.arange(len(batch))
+            parent = batch.column(2).to_numpy().view(np.uint64)
             for pick in range(picks):
-                # At the root, picks are different coordinates; below it, each node draws its own.
-                drawn = mix(parent + np.uint64(pick + 1)) % np.uint64(COORDINATES)
-                place = np.full(len(batch), pick) if root else drawn.astype(np.int64)
-                token = sketch[rows, place].astype(np.uint64) | (place.astype(np.uint64) << np.uint64(16))
+                place = mix(parent + np.uint64(pick + 1)) % np.uint64(COORDINATES)
+                token = sketch[np.arange(len(batch)), place.astype(np.int64)].astype(np.uint64) | (place << np.uint64(16))
                 node = mix(parent * np.uint64(31) + token + np.uint64(1))
                 yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), batch.column(0)], ["node", "set_id"])
 
-    columns = ["set_id", "sketch"] if root else ["set_id", "sketch", "node"]
-    return sets.select(*columns).mapInArrow(split, "node bigint, set_id bigint")
+    return sets.select("set_id", "sketch", "node").mapInArrow(split, "node bigint, set_id bigint")
 
 
 class _Matcher:
@@ -177,11 +203,9 @@ def least_matches(threshold: float, recall: float) -> int:
 
 
 def candidate_links(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Pairs (a < b) of set ids that connect all sets with similar sketches, directly or through others; ``sets`` has set_id and sketch and is stored."""
-    # A pair at the threshold shares a given token with that probability, and meets unless it misses all picks;
-    # half of the meetings are counted as lost to later splits.
-    picks = min(COORDINATES, math.ceil(math.log(1 - recall) / math.log(1 - threshold / 2)))
-    nodes, ready = _split(sets, picks, root=True), []
+    """Pairs (a < b) of set ids that connect all sets with similar sketches, directly or through others; ``sets`` has set_id, sketch and tokens and is stored."""
+    nodes, ready = first_nodes(sets), []
+    sets = sets.select("set_id", "sketch")
     for depth in range(8):
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         nodes = store(nodes.join(sizes, "node"))
@@ -190,7 +214,7 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float) -> DataFra
         if large.isEmpty():
             break
         if depth < 7:
-            nodes = _split(large.join(sets, "set_id"), 2, root=False)
+            nodes = _split(large.join(sets, "set_id"), 2)
         else:  # near-identical sets: cut the node into blocks and let every two blocks meet
             n_blocks = F.ceil(F.col("n") * 2 / MAX_NODE)
             block = F.pmod(F.xxhash64("set_id"), n_blocks)
@@ -360,19 +384,23 @@ def near_duplicate_classes(
     without words.  Repeated rows count as copies.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    described = store(sketches(docs, size))
+    described = store(sketches(docs, size, first_picks(threshold, recall)))
     sets = store(
         described.where(F.col("sketch").isNotNull())
         .groupBy("high", "low")
-        .agg(F.min("doc_id").alias("set_id"), F.count(F.lit(1)).alias("n_copies"), F.first("sketch").alias("sketch"))
+        .agg(
+            F.min("doc_id").alias("set_id"),
+            F.count(F.lit(1)).alias("n_copies"),
+            *[F.first(column).alias(column) for column in ("sketch", "tokens")],
+        )
     )
-    links = store(candidate_links(sets.where("set_id is not null").select("set_id", "sketch"), threshold, recall))
+    links = store(candidate_links(sets.where("set_id is not null").select("set_id", "sketch", "tokens"), threshold, recall))
     linked = mark_likely(docs, "doc_id", links.select(F.explode(F.array("a", "b")).alias("doc_id"))).where("likely")
     grams = shingle_sets(linked.select("doc_id", "text"), size).dropDuplicates(["set_id"])
     links = store(links_in_groups(grams, connected(links), threshold))
     degree = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
     classes = connected(links.where("a != b")).join(degree, "id").withColumnRenamed("id", "set_id")
-    known = sets.drop("sketch").join(classes, "set_id", "left")
+    known = sets.drop("sketch", "tokens").join(classes, "set_id", "left")
     return described.join(known, ["high", "low"], "left").select(
         "doc_id",
         F.coalesce("class_id", "set_id", "doc_id").alias("class_id"),

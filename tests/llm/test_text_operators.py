@@ -155,6 +155,15 @@ def test_near_copies_are_found_among_many_half_alike_texts(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (i - i % 2, 1) for i in range(800)}
 
 
+def test_unrelated_texts_do_not_meet(spark):
+    rows = [(i, f"only{i} words{i} of{i} text{i} number{i}", "a", "x") for i in range(20_000)]
+    rows.append((20_000, rows[0][1] + " " + rows[0][1], "a", "x"))  # shares a fifth of its n-grams at least
+    described = jaccard_join.sketches(spark.createDataFrame(rows, SCHEMA), 5, 14)
+    nodes = jaccard_join.first_nodes(described.withColumnRenamed("doc_id", "set_id").withColumn("set_id", F.col("set_id").cast("bigint")))
+    together = nodes.groupBy("node").agg(F.collect_list("set_id").alias("ids")).where(F.size("ids") > 1).collect()
+    assert len(together) < 60 and any(sorted(r.ids) == [0, 20_000] for r in together)
+
+
 def test_every_link_of_a_large_group_counts(spark, monkeypatch):
     rng, base, rows = np.random.default_rng(4), text(79, 200).split(), []
     for i in range(300):
