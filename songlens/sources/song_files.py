@@ -108,9 +108,12 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     read to the next.  So the lines are stored first, and both the ids and
     the split table come from that one read.  Filter by content only afterwards:
     every line counts.
+
+    The split table is stored, too: Spark then knows how small it is and sends it to the
+    lines, instead of shuffling their text to join the two.
     """
     stored = store(positioned)
-    numbered = stored.join(split_offsets(stored), ["file_uri", "split_start"]).withColumn(
+    numbered = stored.join(store(split_offsets(stored)), ["file_uri", "split_start"]).withColumn(
         "line_no",
         F.col("lines_before") + (F.col("row_id") - F.col("first_row_id")) + F.lit(1),
     )

@@ -47,6 +47,17 @@ def test_line_numbers_hold_across_many_splits(spark, scratch):
     assert got == expected
 
 
+def test_numbering_does_not_shuffle_the_text(spark, scratch):
+    write_tree(scratch, {f"{i}.tsv": [os.urandom(1000).hex() for _ in range(100)] for i in range(3)})
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # far less than the text
+    try:
+        plan = number_lines(scan_song_files(spark, scratch))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_scan_of_root_given_with_trailing_slash(spark, scratch):
     write_tree(scratch, {"d/f.tsv": ["x"]})
     assert scan_lines(spark, scratch + os.sep).first().file_path == "d/f.tsv"
